@@ -10,6 +10,7 @@ under a fresh run folder inside the session's shared work folder
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from batchflow.functions.casting import cast_by_mapping, cast_losses, mapping_fo
 from batchflow.functions.parsing import parse_date, parse_timestamp, trim_spaces
 from batchflow.operators import balance, flatten, layout, lookup, upsert, validate
 from batchflow.plans import control as ctl
-from batchflow.plans import domains, pipeline
-from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable
+from batchflow.plans import domains, layers, pipeline
+from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable, create_table
 from batchflow.sources import config, scan
 from batchflow.streaming import landing
 
@@ -797,3 +798,45 @@ def stream_restart_checkpoint(spark: SparkSession, data_dir: str, arrivals: int
             q.stop()
     landing.drain(spark, landing_dir, target)
     return landing.read_staged(spark, target)
+
+
+def create_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the load tables of every domain configured for pas1, before their first append."""
+    spark = _prep(spark)
+    cfg = _t(spark, data_dir, "source_target_config")
+    configured = sorted({r["domain"] for r in cfg.filter(F.col("source_name") == SOURCE).select("domain").collect()})
+    root = S.run_dir(spark, "load_tables")
+    rows = []
+    for domain in configured:
+        for name in domains.DOMAIN_TABLES.get(domain, []):
+            schema = domains.TARGET_SCHEMAS[name]
+            keys = domains.CLUSTERING_KEYS.get(name, [])
+            props = {"layer": "load", "domain": domain, "source": SOURCE}
+            table = create_table(spark, f"{root}/{name}", schema, keys, props)
+            rows.append((domain, name, table.current_path(), ",".join(f"{f.name} {f.dataType.simpleString()}" for f in schema),
+                         ",".join(keys), json.dumps(table.properties(), sort_keys=True)))
+    return spark.createDataFrame(rows, "domain string, table_name string, location string, columns string, "
+                                       "clustering_keys string, properties string")
+
+
+def load_to_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage -> load of all domains for the next incremental batch, then its load -> transform run; step rows."""
+    spark = _prep(spark)
+    wh = _warehouse(spark, data_dir, "load_to_transform")
+    run_ts = _now()
+    _stage_to_load(spark, data_dir, ["event", "policy", "party"], "incr", "l2t", wh=wh, run_ts=run_ts)
+    result = layers.load_to_transform(wh, _t(spark, data_dir, "pol_stg"), _t(spark, data_dir, "cast_mapping"),
+                                      _codes(spark, data_dir), _t(spark, data_dir, "run_flag"), SOURCE, run_ts)
+    return layers.steps_frame(spark, result)
+
+
+def transform_to_refine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage -> load -> transform -> refine of the next incremental batch; refine step rows."""
+    spark = _prep(spark)
+    wh = _warehouse(spark, data_dir, "transform_to_refine")
+    run_ts = _now()
+    _stage_to_load(spark, data_dir, ["event", "policy", "party"], "incr", "t2r", wh=wh, run_ts=run_ts)
+    layers.load_to_transform(wh, _t(spark, data_dir, "pol_stg"), _t(spark, data_dir, "cast_mapping"),
+                             _codes(spark, data_dir), _t(spark, data_dir, "run_flag"), SOURCE, run_ts)
+    result = layers.transform_to_refine(wh, _t(spark, data_dir, "run_flag"), run_ts)
+    return layers.steps_frame(spark, result)

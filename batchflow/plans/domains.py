@@ -251,6 +251,24 @@ DOMAINS: dict[str, Callable[..., dict[str, DataFrame]]] = {
     "coverage": _coverage_domain,
 }
 
+# Load tables each domain writes.
+DOMAIN_TABLES: dict[str, list[str]] = {
+    "event": ["pol_evnt_load"],
+    "policy": ["pol_load", "pol_prdct_ln_load", "pol_risk_geo_loc_load"],
+    "party": ["pol_pty_role_load"],
+    "coverage": ["pol_cov_load"],
+}
+
+# Clustering keys of each load table: the columns reads filter on.
+CLUSTERING_KEYS: dict[str, list[str]] = {
+    "pol_evnt_load": ["pol_nbr", "src_batch_id"],
+    "pol_load": ["pol_nbr"],
+    "pol_prdct_ln_load": ["pol_nbr"],
+    "pol_risk_geo_loc_load": ["pol_nbr"],
+    "pol_pty_role_load": ["pty_id"],
+    "pol_cov_load": ["pol_nbr"],
+}
+
 TARGET_SCHEMAS: dict[str, T.StructType] = {
     "pol_evnt_load": EVENT_LOAD_SCHEMA,
     "pol_load": POLICY_LOAD_SCHEMA,

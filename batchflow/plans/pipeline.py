@@ -32,6 +32,7 @@ from batchflow.sources.scan import lookback_scan, range_scan
 log = logging.getLogger(__name__)
 
 INTERIM_WRITERS = 5
+LOOKBACK_SUFFIX = "__lookback"
 
 
 class RunStopped(RuntimeError):
@@ -127,7 +128,7 @@ def stage_to_load(
     cast_mapping: DataFrame,
     code_values: DataFrame,
     source: str,
-    domain: str,
+    domain: str | list[str],
     load_type: str,
     run_ts: dt.datetime,
     wanted_flag: str = "N",
@@ -135,13 +136,14 @@ def stage_to_load(
     months: list[int] | None = None,
     on_step: Callable[[str], None] | None = None,
 ) -> RunResult:
-    """One stage -> load run of `domain` for the batch(es) batch control selects.
+    """One stage -> load run of `domain` (or several domains in series) for the batch(es) batch control selects.
 
     `on_step(name)` is called at every step boundary (select, scan,
     materialize, check, map, gate, append, control); raising from it stops
     the run, which then records outcome failure.
     """
     spark = wh.spark
+    domain_list = [domain] if isinstance(domain, str) else list(domain)
     hook = on_step or (lambda step: None)
     result = RunResult(load_type=load_type)
     control = wh.control.read()
@@ -156,20 +158,30 @@ def stage_to_load(
     result.run_id = ids[0] if load_type != "catchup" else f"catchup_{lo}_{hi}"
     try:
         hook("select")
-        driving, sources = entity_lists(source_config, source, [domain])
-        scanned = scan_entities(staged, driving, sources, lo, hi, load_type)
+        roles = {name: entity_lists(source_config, source, [name]) for name in domain_list}
+        driving = sorted({e for d, _ in roles.values() for e in d})
+        lookback = sorted({e for _, src in roles.values() for e in src})
+        scanned = {name: range_scan(staged[name], lo, hi) for name in driving}
+        for name in lookback:
+            scanned[f"{name}{LOOKBACK_SUFFIX}"] = lookback_scan(staged[name], lo, hi, load_type)
         hook("scan")
-        typed = {name: typed_entity(df, cast_mapping, source, name) for name, df in scanned.items()}
+        typed = {key: typed_entity(df, cast_mapping, source, key.removesuffix(LOOKBACK_SUFFIX))
+                 for key, df in scanned.items()}
         interim = materialize(spark, typed, wh.interim_dir(source, lo, hi))
         hook("materialize")
         if all(interim[name].limit(1).count() == 0 for name in driving):
             result.outcome = "no_data"
         else:
             hook("check")
-            if domain == "event":
+            if "pol_evnt_stg" in driving:
                 rejects = null_key_rejects(interim["pol_evnt_stg"])
                 wh.quarantine("pol_evnt_stg").append(rejects, result.run_id)
-            outputs = DOMAINS[domain](interim, code_values, run_ts)
+            outputs = {}
+            for name in domain_list:
+                drv, src = roles[name]
+                view = {e: interim[f"{e}{LOOKBACK_SUFFIX}"] for e in src}
+                view.update({e: interim[e] for e in drv})
+                outputs.update(DOMAINS[name](view, code_values, run_ts))
             hook("map")
             gated = []
             for table_name, out in outputs.items():
@@ -190,7 +202,7 @@ def stage_to_load(
             failed = any(s["status"] == "fail" for s in result.statuses)
             result.outcome = "failure" if failed else "success"
     except Exception:
-        log.exception("stage to load run of %s for %s failed", domain, ids)
+        log.exception("stage to load run of %s for %s failed", domain_list, ids)
         result.outcome = "failure"
         write_outcome(wh, ids, "stage_to_load", "failure", run_ts)
         raise

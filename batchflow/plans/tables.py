@@ -199,3 +199,20 @@ class SnapshotTable:
     def properties(self) -> dict:
         text = self.fs.read_text(f"{self.path}/_properties.json")
         return json.loads(text) if text else {}
+
+
+def create_table(spark: SparkSession, path: str, schema: T.StructType, clustering_keys: list[str] | None = None,
+                 properties: dict | None = None) -> SnapshotTable:
+    """Create an empty folder table with a declared schema, clustering keys and properties.
+
+    An existing table is left as it is (creation is idempotent); its
+    recorded properties are updated.
+    """
+    table = SnapshotTable(spark, path)
+    if not table.exists():
+        table.write(spark.createDataFrame([], schema))
+    props = table.properties()
+    props.update(properties or {})
+    props["clustering_keys"] = list(clustering_keys or [])
+    table.write_properties(props)
+    return table
