@@ -74,6 +74,15 @@ def mapping_for(cast_mapping: DataFrame, source: str, table: str) -> dict[str, s
     return dict(rows[0]["omg_mapping"])
 
 
+def source_mappings(cast_mapping: DataFrame, source: str) -> dict[str, dict[str, str]]:
+    """All table mappings of one source in one small collect: table name -> column -> type."""
+    rows = cast_mapping.filter(F.col("source_name") == F.lit(source)).select("table_name", "omg_mapping").collect()
+    out: dict[str, dict[str, str]] = {}
+    for r in rows:
+        out.setdefault(r["table_name"], dict(r["omg_mapping"]))
+    return out
+
+
 def cast_losses(df: DataFrame, mapping: dict[str, str], id_cols: list[str]) -> DataFrame:
     """Values that casting turned from non-null into null, one row per (row, column).
 

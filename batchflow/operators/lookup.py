@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from batchflow.functions.parsing import trim_spaces
-from batchflow.sources.config import code_set
+from batchflow.sources.config import bounded_broadcast, code_set
 
 UNKNOWN_CODE = "UNK"
 
@@ -26,7 +26,7 @@ def code_lookup(df: DataFrame, code_values: DataFrame, set_name: str, raw: Colum
     raw_col = trim_spaces(raw)
     codes = code_set(code_values, set_name).withColumnRenamed("raw_value", "_raw").withColumnRenamed("code", "_code")
     keyed = df.withColumn("_key", raw_col)
-    joined = keyed.join(F.broadcast(codes), keyed["_key"] == codes["_raw"], "left")
+    joined = keyed.join(bounded_broadcast(codes), keyed["_key"] == codes["_raw"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_code"), F.lit(default))).drop("_key", "_raw", "_code")
 
 
@@ -68,4 +68,4 @@ def unmapped_codes(pairs: list[tuple[str, DataFrame, str]], code_values: DataFra
         )
         counted = part if counted is None else counted.unionByName(part)
     known = code_values.select("code_set", "raw_value").distinct()
-    return counted.join(F.broadcast(known), ["code_set", "raw_value"], "left_anti")
+    return counted.join(bounded_broadcast(known), ["code_set", "raw_value"], "left_anti")

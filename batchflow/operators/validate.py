@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from batchflow.functions.parsing import trim_spaces
-from batchflow.sources.config import code_set
+from batchflow.sources.config import bounded_broadcast, code_set
 
 DIFF_SCHEMA = "kind string, column_name string, required_type string, actual_type string"
 
@@ -80,7 +80,7 @@ def event_rule_flags(typed: DataFrame, raw_amount: Column | str, policies: DataF
         "_id_rows", F.count(F.lit(1)).over(Window.partitionBy("evnt_id"))
     )
     joined = counted.join(known_pol, counted["pol_nbr"] == known_pol["_known_pol"], "left").join(
-        F.broadcast(known_types), trim_spaces(counted["evnt_type_cd"]) == known_types["_known_type"], "left"
+        bounded_broadcast(known_types), trim_spaces(counted["evnt_type_cd"]) == known_types["_known_type"], "left"
     )
     flags = {
         "not_null_evnt_id": F.col("evnt_id").isNull(),

@@ -164,6 +164,20 @@ def window_values(selected: DataFrame) -> tuple[int, int, int]:
     return int(row["lo"]), int(row["hi"]), int(row["batch_count"])
 
 
+def selection_summary(selected: DataFrame) -> tuple[list[str], int, int]:
+    """Selected load ids and window [lo, hi] in one aggregate (one small job, one row to the driver)."""
+    order = F.struct("insert_timestamp", "load_batch_id")
+    row = selected.agg(
+        F.sort_array(F.collect_set("load_batch_id")).alias("ids"),
+        F.array_min(F.min_by("min_max_src_batch_id", order)).alias("lo"),
+        F.array_max(F.max_by("min_max_src_batch_id", order)).alias("hi"),
+    ).first()
+    ids = list(row["ids"] or [])
+    if not ids:
+        return [], 0, 0
+    return ids, int(row["lo"] or 0), int(row["hi"] or 0)
+
+
 def new_control_row(spark: SparkSession, source: str, flags: tuple[str, str, str], load_batch_id: str,
                     stage_load_ts: dt.datetime, min_max: list[int], run_ts: dt.datetime,
                     error_details: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.functions.casting import cast_by_mapping, mapping_for
+from batchflow.functions.casting import cast_by_mapping, mapping_for, source_mappings
 from batchflow.functions.parsing import trim_spaces
 from batchflow.plans import control as ctl
 from batchflow.plans.domains import DOMAINS, TARGET_SCHEMAS
@@ -147,13 +147,10 @@ def stage_to_load(
     hook = on_step or (lambda step: None)
     result = RunResult(load_type=load_type)
     control = wh.control.read()
-    selected = ctl.select_batches(control, load_type, wanted_flag, year, months).cache()
-    ids = sorted({r["load_batch_id"] for r in selected.select("load_batch_id").collect()})
+    selected = ctl.select_batches(control, load_type, wanted_flag, year, months)
+    ids, lo, hi = ctl.selection_summary(selected)
     if not ids:
-        selected.unpersist()
         return result
-    lo, hi, _ = ctl.window_values(selected)
-    selected.unpersist()
     result.load_batch_ids, result.lo, result.hi = ids, lo, hi
     result.run_id = ids[0] if load_type != "catchup" else f"catchup_{lo}_{hi}"
     try:
@@ -165,8 +162,8 @@ def stage_to_load(
         for name in lookback:
             scanned[f"{name}{LOOKBACK_SUFFIX}"] = lookback_scan(staged[name], lo, hi, load_type)
         hook("scan")
-        typed = {key: typed_entity(df, cast_mapping, source, key.removesuffix(LOOKBACK_SUFFIX))
-                 for key, df in scanned.items()}
+        mappings = source_mappings(cast_mapping, source)
+        typed = {key: cast_by_mapping(df, mappings[key.removesuffix(LOOKBACK_SUFFIX)]) for key, df in scanned.items()}
         interim = materialize(spark, typed, wh.interim_dir(source, lo, hi))
         hook("materialize")
         if all(interim[name].limit(1).count() == 0 for name in driving):

@@ -21,10 +21,26 @@ def resolve_entities(config: DataFrame, source: str, domains: list[str]) -> Data
 
 def entity_lists(config: DataFrame, source: str, domains: list[str]) -> tuple[list[str], list[str]]:
     """Driving and source entity names as sorted Python lists (config-sized, never data-sized)."""
-    rows = resolve_entities(config, source, domains).collect()
-    driving = sorted({r["entity_name"] for r in rows if r["role"] == "driving"})
-    source_only = sorted({r["entity_name"] for r in rows if r["role"] == "source"} - set(driving))
-    return driving, source_only
+    rows = (
+        config.filter((F.col("source_name") == F.lit(source)) & F.col("domain").isin(list(domains)))
+        .select("driving_entity_list", "source_entity_list")
+        .collect()
+    )
+    driving = sorted({e for r in rows for e in (r["driving_entity_list"] or []) if e is not None})
+    sources = {e for r in rows for e in (r["source_entity_list"] or []) if e is not None}
+    return driving, sorted(sources - set(driving))
+
+
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """`df` marked for broadcast only if it holds at most `max_rows` rows (checked with a limited count).
+
+    Larger inputs are returned unmarked, so the join falls back to a
+    shuffle join chosen by the optimizer instead of exhausting executors.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def code_set(code_values: DataFrame, name: str) -> DataFrame:
