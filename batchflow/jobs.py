@@ -585,11 +585,11 @@ def rollback_window(spark: SparkSession, data_dir: str) -> DataFrame:
     spark = _prep(spark)
     lo, hi = WINDOW
     root = S.run_dir(spark, "rollback")
-    interim = pipeline.Warehouse(spark, root).interim_dir(SOURCE, lo, hi)
-    _window_events(spark, data_dir).write.mode("overwrite").parquet(f"{interim}/pol_evnt_stg")
+    wh = pipeline.Warehouse(spark, root)
+    pipeline.materialize(spark, {"pol_evnt_stg": _window_events(spark, data_dir)}, wh.interim_dir(SOURCE, lo, hi))
     table = SnapshotTable(spark, f"{root}/pol_evnt_load")
     layout.rollback_window(table, _t(spark, data_dir, "pol_evnt_load"), lo, hi)
-    pipeline.drop_folder(spark, interim)
+    pipeline.drop_interim(wh, SOURCE, lo, hi)
     return table.read()
 
 

@@ -52,18 +52,20 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 def compact_partition(spark: SparkSession, table_path: str, partition: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the files of one partition folder (``col=value``) into size-targeted files.
 
-    The new files are written to a staging folder and swapped in; other
-    partitions are untouched. Returns the new number of data files.
+    The new files are written to a staging folder and swapped in; the
+    replaced files are kept under ``_replaced/`` (hidden from readers) for
+    recovery. Other partitions are untouched. Returns the new number of
+    data files.
     """
     fs = FileSystem(spark)
+    token = uuid.uuid4().hex[:8]
     part_path = f"{table_path}/{partition}"
     files = files_for_bytes(folder_bytes(spark, part_path), target_bytes)
-    staging = f"{table_path}/_staging/compact-{uuid.uuid4().hex[:8]}"
+    staging = f"{table_path}/_staging/compact-{token}"
     spark.read.parquet(part_path).coalesce(files).write.mode("overwrite").parquet(staging)
-    old = f"{table_path}/_staging/old-{uuid.uuid4().hex[:8]}"
-    fs.rename(part_path, old)
+    fs.mkdirs(f"{table_path}/_replaced")
+    fs.rename(part_path, f"{table_path}/_replaced/{partition}-{token}")
     fs.rename(staging, part_path)
-    fs.delete(old)
     return len(fs.data_files(part_path))
 
 

@@ -89,11 +89,18 @@ def load_to_transform(wh: Warehouse, staged_policies: DataFrame, cast_mapping: D
         n_bad = AppendTable(spark, f"{wh.root}/checks/account_numbers").append(problems, batch)
         result.steps.append(("account_check", "pol_stg", n_bad, "success"))
 
-        typed = cast_by_mapping(policies, mapping_for(cast_mapping, source, "pol_stg"))
-        master = latest_per_key(typed, ["pol_nbr"], ["src_batch_id", "pol_ver"])
+        master_table = SnapshotTable(spark, f"{wh.root}/pol_master")
+        if master_table.exists():
+            # Incremental: the previous master plus only the versions staged in this window.
+            window_versions = cast_by_mapping(range_scan(staged_policies, lo, hi),
+                                              mapping_for(cast_mapping, source, "pol_stg"))
+            previous = master_table.read().drop("lob_code", "pol_status_code")
+            candidates = previous.unionByName(window_versions)
+        else:
+            candidates = cast_by_mapping(policies, mapping_for(cast_mapping, source, "pol_stg"))
+        master = latest_per_key(candidates, ["pol_nbr"], ["src_batch_id", "pol_ver"])
         master = code_lookup(master, code_values, "lob", "lob_cd", "lob_code")
         master = code_lookup(master, code_values, "pol_status", "pol_status_cd", "pol_status_code")
-        master_table = SnapshotTable(spark, f"{wh.root}/pol_master")
         master_table.write(master)
         master = master_table.read()
         result.steps.append(("master_load", "pol_master", master.count(), "success"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from batchflow.functions.casting import cast_by_mapping, mapping_for, source_mappings
 from batchflow.functions.parsing import trim_spaces
 from batchflow.plans import control as ctl
-from batchflow.plans.domains import DOMAINS, TARGET_SCHEMAS
+from batchflow.plans.domains import DOMAIN_TABLES, DOMAINS, TARGET_SCHEMAS
 from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable
 from batchflow.operators.validate import describe_differences, schema_differences
 from batchflow.sources.config import entity_lists
@@ -168,6 +168,10 @@ def stage_to_load(
         hook("materialize")
         if all(interim[name].limit(1).count() == 0 for name in driving):
             result.outcome = "no_data"
+            for name in domain_list:
+                for table_name in DOMAIN_TABLES.get(name, []):
+                    result.statuses.append({"table_name": table_name, "status": "success", "rows_appended": 0,
+                                            "error": None})
         else:
             hook("check")
             if "pol_evnt_stg" in driving:
@@ -225,9 +229,9 @@ def set_stage_flag(wh: Warehouse, load_batch_id: str, flag: str = "Y") -> None:
     wh.control.write(updated.coalesce(1))
 
 
-def drop_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library wrote (interim copies, staging output)."""
-    FileSystem(spark).delete(path)
+def drop_interim(wh: Warehouse, source: str, lo: int, hi: int) -> None:
+    """Remove the interim copies this library wrote for one window (after a rollback of that window)."""
+    FileSystem(wh.spark).delete(wh.interim_dir(source, lo, hi))
 
 
 def trimmed_policy_keys(policies: DataFrame) -> DataFrame:

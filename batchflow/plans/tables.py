@@ -145,10 +145,14 @@ class AppendTable:
         Returns the number of rows written (read from the committed files,
         so it never re-runs the input plan).
         """
-        staging = f"{self.path}/_staging/{run_id}-{uuid.uuid4().hex[:8]}"
+        token = uuid.uuid4().hex[:8]
+        staging = f"{self.path}/_staging/{run_id}-{token}"
         df.write.mode("overwrite").parquet(staging)
         final = f"{self.path}/{RUN_COLUMN}={run_id}"
-        self.fs.delete(final)
+        if self.fs.exists(final):
+            # Keep the earlier attempt's files, hidden from readers, instead of deleting them.
+            self.fs.mkdirs(f"{self.path}/_replaced")
+            self.fs.rename(final, f"{self.path}/_replaced/{run_id}-{token}")
         self.fs.rename(staging, final)
         return self.spark.read.parquet(final).count()
 
@@ -164,12 +168,12 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.fs = FileSystem(spark)
 
+    def _version_dirs(self) -> list[str]:
+        return [d for d in self.fs.list_dirs(self.path) if d.startswith("v") and d[1:].isdigit()]
+
     def versions(self) -> list[int]:
-        out = []
-        for d in self.fs.list_dirs(self.path):
-            if d.startswith("v") and d[1:].isdigit() and self.fs.exists(f"{self.path}/{d}/_SUCCESS"):
-                out.append(int(d[1:]))
-        return sorted(out)
+        """Complete versions (those with a success marker), oldest first."""
+        return sorted(int(d[1:]) for d in self._version_dirs() if self.fs.exists(f"{self.path}/{d}/_SUCCESS"))
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -185,10 +189,9 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, layout=None) -> str:
         """Write `df` as the next version (optionally through `layout(df) -> writer`)."""
-        versions = self.versions()
-        nxt = (versions[-1] + 1) if versions else 1
+        started = [int(d[1:]) for d in self._version_dirs()]
+        nxt = (max(started) + 1) if started else 1
         target = f"{self.path}/v{nxt:06d}"
-        self.fs.delete(target)
         writer = layout(df) if layout else df.write
         writer.mode("overwrite").parquet(target)
         return target
