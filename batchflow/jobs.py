@@ -573,7 +573,9 @@ def compact_files(spark: SparkSession, data_dir: str, day: str = "2024-03-05") -
     path = f"{S.run_dir(spark, 'pol_evnt_load_daily')}/table"
     src = _t(spark, data_dir, "pol_evnt_load").withColumn(
         "batch_day", F.to_date((F.col("src_batch_id") / 100).cast("int").cast("string"), "yyyyMMdd"))
-    src.repartition(16).write.partitionBy("batch_day").mode("overwrite").parquet(path)
+    # Several small files per day: rows of a day spread over four writers.
+    salt = F.pmod(F.xxhash64("evnt_id", "load_ts", "prem_amt"), F.lit(4))
+    src.repartition("batch_day", salt).write.partitionBy("batch_day").mode("overwrite").parquet(path)
     part = f"batch_day={day}"
     if FileSystem(spark).exists(f"{path}/{part}"):
         layout.compact_partition(spark, path, part)
