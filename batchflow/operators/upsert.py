@@ -53,5 +53,5 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool =
     if check:
         assert_upsertable(source, keys)
     src = source.select(*target.columns)
-    kept = target.join(src.select(*keys), keys, "left_anti")
+    kept = target.join(src.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(src)

@@ -193,7 +193,7 @@ def control_upsert(control: DataFrame, new_rows: DataFrame) -> DataFrame:
     bad = new_rows.filter(F.col("stage_load_ts").isNull() | F.col("load_batch_id").isNull()).limit(1).count()
     if bad:
         raise ValueError("control entries need a non-null stage_load_ts and load_batch_id")
-    kept = control.join(new_rows.select(*keys).distinct(), keys, "left_anti")
+    kept = control.join(new_rows.select(*keys).distinct(), keys, "left_anti").select(*control.columns)
     return kept.unionByName(new_rows.select(*control.columns))
 
 

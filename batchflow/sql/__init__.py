@@ -10,10 +10,23 @@ from __future__ import annotations
 from importlib import resources
 
 
-def statements() -> dict[str, str]:
-    """Job name -> reference SQL text."""
+def _read(folder) -> dict[str, str]:
     out = {}
-    for entry in resources.files(__package__).iterdir():
+    for entry in folder.iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
     return dict(sorted(out.items()))
+
+
+def statements() -> dict[str, str]:
+    """Job name -> reference SQL text stating the job's whole result."""
+    return _read(resources.files(__package__))
+
+
+def runtime_statements() -> dict[str, str]:
+    """Job name -> reference SQL for jobs whose result also carries the run time.
+
+    These state every column except the run-time ones (load, insert or
+    update time), which only the run itself knows.
+    """
+    return _read(resources.files(__package__).joinpath("runtime"))
