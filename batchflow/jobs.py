@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from batchflow import session as S
-from batchflow.functions.batchid import batch_parts, lookback_lower_bound, reject_reason, standardize
+from batchflow.functions.batchid import standardize
 from batchflow.functions.casting import cast_by_mapping, cast_losses, mapping_for
 from batchflow.functions.parsing import parse_date, parse_timestamp, trim_spaces
 from batchflow.operators import balance, flatten, layout, lookup, upsert, validate

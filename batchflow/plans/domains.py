@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -279,6 +279,34 @@ TARGET_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def run_sql_mapping(spark: SparkSession, sql_text: str, entities: dict[str, DataFrame]) -> DataFrame:
-    """Run one SQL mapping with the typed entities bound by name (``{pol_evnt_stg}`` etc.)."""
-    return spark.sql(sql_text, **entities)
+class SqlMapping:
+    """A domain given as SQL text per output table.
+
+    In the text, typed entities and the code table are referenced as
+    ``{pol_evnt_stg}``, ``{code_values}`` and so on, and the run time as the
+    named parameter ``:run_ts``. Spark binds the DataFrames directly, so no
+    temporary view outlives the statement and Catalyst plans the SQL
+    together with the scans feeding it.
+    """
+
+    def __init__(self, queries: dict[str, str]):
+        self.queries = dict(queries)
+
+    def __call__(self, entities: dict[str, DataFrame], code_values: DataFrame,
+                 run_ts: dt.datetime) -> dict[str, DataFrame]:
+        spark = code_values.sparkSession
+        frames = dict(entities, code_values=code_values)
+        return {table: spark.sql(text, args={"run_ts": run_ts}, **frames) for table, text in self.queries.items()}
+
+
+# The event domain written as SQL: same rows as ``event_rows``.
+EVENT_LOAD_SQL = """
+SELECT e.evnt_id, e.pol_nbr, COALESCE(c.code, 'UNK') AS evnt_type_cd, e.evnt_dt, e.trans_eff_ts, e.prem_amt,
+       e.pty_id, e.agent_cd, e.evnt_desc, e.src_batch_id, CAST(:run_ts AS TIMESTAMP) AS load_ts
+FROM {pol_evnt_stg} e
+LEFT JOIN (SELECT raw_value, min(code) AS code FROM {code_values} WHERE code_set = 'evnt_type' GROUP BY raw_value) c
+  ON trim(e.evnt_type_cd) = c.raw_value
+WHERE e.evnt_id IS NOT NULL AND e.pol_nbr IS NOT NULL
+"""
+
+SQL_DOMAINS: dict[str, SqlMapping] = {"event": SqlMapping({"pol_evnt_load": EVENT_LOAD_SQL})}

@@ -135,12 +135,14 @@ def stage_to_load(
     year: int | None = None,
     months: list[int] | None = None,
     on_step: Callable[[str], None] | None = None,
+    registry: dict | None = None,
 ) -> RunResult:
     """One stage -> load run of `domain` (or several domains in series) for the batch(es) batch control selects.
 
     `on_step(name)` is called at every step boundary (select, scan,
     materialize, check, map, gate, append, control); raising from it stops
-    the run, which then records outcome failure.
+    the run, which then records outcome failure. `registry` maps domain
+    names to mapping functions or ``SqlMapping``s (default: ``DOMAINS``).
     """
     spark = wh.spark
     domain_list = [domain] if isinstance(domain, str) else list(domain)
@@ -182,7 +184,7 @@ def stage_to_load(
                 drv, src = roles[name]
                 view = {e: interim[f"{e}{LOOKBACK_SUFFIX}"] for e in src}
                 view.update({e: interim[e] for e in drv})
-                outputs.update(DOMAINS[name](view, code_values, run_ts))
+                outputs.update((registry or DOMAINS)[name](view, code_values, run_ts))
             hook("map")
             gated = []
             for table_name, out in outputs.items():

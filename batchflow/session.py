@@ -16,7 +16,12 @@ def build_session(app_name: str = "batchflow", master: str | None = None, **conf
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    # Sized for large inputs: AQE starts from many shuffle partitions and
+    # coalesces them to ~256 MB; scans split files into ~256 MB tasks.
     defaults = {
+        "spark.sql.shuffle.partitions": "2000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

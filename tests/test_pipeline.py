@@ -53,3 +53,17 @@ def test_no_batch_means_no_write(spark, sf001):
     wh.control.write(done)
     _, result = jobs._stage_to_load(spark, sf001, "event", "incr", "x", wh=wh)
     assert result.outcome is None and not result.appended
+
+
+def test_sql_mapping_equals_dataframe_mapping(spark, sf01):
+    import datetime as dt
+
+    run_ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    _, by_frames = jobs._stage_to_load(spark, sf01, "event", "incr", "frames", run_ts=run_ts)
+    wh = jobs._warehouse(spark, sf01, "sql_mapping")
+    by_sql = pipeline.stage_to_load(
+        wh, jobs._staged(spark, sf01), jobs._t(spark, sf01, "source_target_config"), jobs._t(spark, sf01, "cast_mapping"),
+        jobs._codes(spark, sf01), jobs.SOURCE, "event", "incr", run_ts, registry=jobs.domains.SQL_DOMAINS)
+    cols = EVENT_COLS + ["load_ts"]
+    assert _rows(by_sql.appended["pol_evnt_load"], cols) == _rows(by_frames.appended["pol_evnt_load"], cols)
+    assert spark.catalog.listTables() == [] or all(not t.isTemporary for t in spark.catalog.listTables())
