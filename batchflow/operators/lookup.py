@@ -30,19 +30,41 @@ def code_lookup(df: DataFrame, code_values: DataFrame, set_name: str, raw: Colum
     return joined.withColumn(out_col, F.coalesce(F.col("_code"), F.lit(default))).drop("_key", "_raw", "_code")
 
 
+def global_rank(df: DataFrame, order: Column, partitions: int | None = None) -> DataFrame:
+    """Add `_rank` (1, 2, ...) by `order` over distinct rows, without funnelling them into one task.
+
+    Rows are range-partitioned by the order key; each partition ranks its
+    own rows, and the driver receives only one row count per partition to
+    turn those into offsets. Range bounds come from Spark's seeded sample, so
+    a recomputed partition (lost executor) gets the same rows and ranks.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_order", order).repartitionByRange(n, "_order").withColumn("_pid", F.spark_partition_id())
+    counts = sorted((r["_pid"], r["count"]) for r in keyed.groupBy("_pid").count().collect())
+    offsets, total = [], 0
+    for pid, count in counts:
+        offsets.append((pid, total))
+        total += count
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy("_order")))
+    ranked = local.join(F.broadcast(offset_df), "_pid")
+    return ranked.withColumn("_rank", F.col("_local") + F.col("_offset")).drop("_pid", "_order", "_local", "_offset")
+
+
 def build_code_table(values: DataFrame, column: str, set_name: str, width: int = 4) -> DataFrame:
     """Code table from the distinct values of one column: code = rank by code point, zero-padded.
 
-    Values are trimmed of spaces; null and empty values are skipped. Ranking
-    needs one global order: the distinct values are few (a code domain), and
-    Spark range-partitions them for the sort before the window runs.
+    Values are trimmed of spaces; null and empty values are skipped. The
+    rank is computed with ``global_rank`` so a large value domain is ranked
+    in parallel rather than in one task.
     """
     distinct = (
         values.select(trim_spaces(F.col(column)).alias("raw_value"))
         .filter(F.col("raw_value").isNotNull() & (F.col("raw_value") != F.lit("")))
         .distinct()
     )
-    ranked = distinct.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("raw_value").cast("binary"))))
+    ranked = global_rank(distinct, F.col("raw_value").cast("binary"))
     return ranked.select(
         F.lit(set_name).alias("code_set"),
         "raw_value",

@@ -29,3 +29,15 @@ def test_latest_per_key_breaks_ties_and_counts_copies_once(spark):
     df = spark.createDataFrame(rows, "k string, b int, v string")
     got = sorted(tuple(r) for r in latest_per_key(df, ["k"], ["b"]).collect())
     assert got == [("x", 2, "b"), ("y", 5, "c"), ("z", None, "q")]
+
+
+def test_global_rank_matches_sorted_order(spark):
+    from pyspark.sql import functions as F
+
+    from batchflow.operators.lookup import global_rank
+
+    # Made-up values with mixed case and non-Latin letters.
+    values = sorted({f"{c}{i}" for c in ["a", "B", "é", "Ж", "z"] for i in range(97)}, key=lambda s: s.encode())
+    df = spark.createDataFrame([(v,) for v in reversed(values)], "v string")
+    got = sorted((r._rank, r.v) for r in global_rank(df, F.col("v").cast("binary"), partitions=7).collect())
+    assert got == list(enumerate(values, start=1))
