@@ -58,6 +58,29 @@ OUTCOME_TEXT = {
 HISTORY_MIN_YEAR = 2016
 
 
+# Declared schemas of the configuration tables a deployment sets up first.
+CONFIG_SCHEMAS: dict[str, T.StructType] = {
+    "batch_control": CONTROL_SCHEMA,
+    "source_target_config": T.StructType([
+        T.StructField("source_name", T.StringType()), T.StructField("domain", T.StringType()),
+        T.StructField("driving_entity_list", T.ArrayType(T.StringType())),
+        T.StructField("source_entity_list", T.ArrayType(T.StringType())),
+    ]),
+    "cast_mapping": T.StructType([
+        T.StructField("source_name", T.StringType()), T.StructField("table_name", T.StringType()),
+        T.StructField("omg_mapping", T.MapType(T.StringType(), T.StringType())),
+    ]),
+    "code_values": T.StructType([
+        T.StructField("code_set", T.StringType()), T.StructField("raw_value", T.StringType()),
+        T.StructField("code", T.StringType()), T.StructField("code_desc", T.StringType()),
+    ]),
+    "run_flag": T.StructType([
+        T.StructField("set_ts", T.TimestampType()), T.StructField("bnr_flag", T.StringType()),
+        T.StructField("set_by", T.StringType()),
+    ]),
+}
+
+
 def flag_transitions(spark: SparkSession) -> DataFrame:
     """The flag state machine as a table (workflow, outcome, stage/transformation/refine flag)."""
     schema = "workflow string, outcome string, stage_flag string, transformation_flag string, refine_flag string"

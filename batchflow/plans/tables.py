@@ -219,3 +219,27 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType, clusterin
     props["clustering_keys"] = list(clustering_keys or [])
     table.write_properties(props)
     return table
+
+
+WRITE_MODES = ("append", "overwrite")
+
+
+def write_table(df: DataFrame, path: str, mode: str = "append", merge_schema: bool = False,
+                partition_by: list[str] | None = None) -> None:
+    """Write `df` to a folder table in `mode` (append or overwrite); any other mode is an error.
+
+    With ``merge_schema`` an append may add columns (read the table back
+    with ``mergeSchema``); without it the appended schema must equal the
+    table's. Overwrite replaces rows and schema.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
+    spark = df.sparkSession
+    if mode == "append" and not merge_schema and FileSystem(spark).exists(path):
+        current = spark.read.parquet(path).schema
+        if [(f.name.lower(), f.dataType) for f in current] != [(f.name.lower(), f.dataType) for f in df.schema]:
+            raise ValueError("appended schema differs from the table's; pass merge_schema=True to add columns")
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

@@ -49,3 +49,30 @@ def test_rollback_then_reload_restores_window_once(spark, sf001):
     assert rolled.filter(F.col("src_batch_id").between(lo, hi)).count() == 0
     load = jobs._t(spark, sf001, "pol_evnt_load")
     assert rolled.count() == load.filter(~F.col("src_batch_id").between(lo, hi)).count()
+
+
+def test_write_table_modes(spark, tmp_path):
+    from batchflow.plans.tables import write_table
+
+    path = str(tmp_path / "w")
+    write_table(spark.createDataFrame([(1,)], "a int"), path)
+    write_table(spark.createDataFrame([(2,)], "a int"), path)
+    with pytest.raises(ValueError):
+        write_table(spark.createDataFrame([(3, "x")], "a int, b string"), path)
+    write_table(spark.createDataFrame([(3, "x")], "a int, b string"), path, merge_schema=True)
+    assert spark.read.option("mergeSchema", "true").parquet(path).count() == 3
+    write_table(spark.createDataFrame([("z",)], "c string"), path, mode="overwrite")
+    assert spark.read.parquet(path).columns == ["c"]
+    with pytest.raises(ValueError):
+        write_table(spark.createDataFrame([(1,)], "a int"), path, mode="upsert")
+
+
+def test_config_tables_from_declared_schemas(spark, tmp_path, sf001):
+    from batchflow.plans.control import CONFIG_SCHEMAS
+    from batchflow.plans.tables import create_table
+
+    for name, schema in CONFIG_SCHEMAS.items():
+        table = create_table(spark, str(tmp_path / name), schema)
+        assert table.read().count() == 0
+        given = jobs._t(spark, sf001, name).schema
+        assert [(f.name, f.dataType) for f in given] == [(f.name, f.dataType) for f in schema]
