@@ -467,13 +467,33 @@ def _upsert_source(spark, data_dir, run_ts):
     return config.latest_per_key(rows, ["evnt_id"], ["src_batch_id"])
 
 
+def _monthly_load_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Copy the event load extract into a folder table partitioned by batch month; returns its path."""
+    path = f"{S.run_dir(spark, name)}/table"
+    with_month = _t(spark, data_dir, "pol_evnt_load").withColumn("batch_month", _batch_month())
+    with_month.write.partitionBy("batch_month").mode("overwrite").parquet(path)
+    return path
+
+
+def _batch_month():
+    return (F.col("src_batch_id") / 10000).cast("int")
+
+
+def _batch_day():
+    return F.to_date((F.col("src_batch_id") / 100).cast("int").cast("string"), "yyyyMMdd")
+
+
 def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event load table after upserting the newest window version of each event."""
+    """Event load table after upserting the newest window version of each event.
+
+    The load table is kept by batch month; only the months holding replaced
+    events or receiving new ones are rewritten.
+    """
     spark = _prep(spark)
-    source = _upsert_source(spark, data_dir, _now())
-    table = SnapshotTable(spark, S.run_dir(spark, "pol_evnt_load"))
-    table.write(upsert.upsert(_t(spark, data_dir, "pol_evnt_load"), source, ["evnt_id"]))
-    return table.read()
+    source = _upsert_source(spark, data_dir, _now()).withColumn("batch_month", _batch_month())
+    path = _monthly_load_table(spark, data_dir, "pol_evnt_load")
+    layout.upsert_partitions(spark, path, source, ["evnt_id"], "batch_month")
+    return spark.read.parquet(path).drop("batch_month")
 
 
 def upsert_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,9 +501,9 @@ def upsert_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     spark = _prep(spark)
     target = _t(spark, data_dir, "pol_evnt_load")
     source = _upsert_source(spark, data_dir, _now()).join(target.select("evnt_id"), "evnt_id", "left_anti")
-    table = SnapshotTable(spark, S.run_dir(spark, "pol_evnt_load"))
-    table.write(upsert.upsert(target, source, ["evnt_id"]))
-    return table.read()
+    path = _monthly_load_table(spark, data_dir, "pol_evnt_load")
+    layout.upsert_partitions(spark, path, source.withColumn("batch_month", _batch_month()), ["evnt_id"], "batch_month")
+    return spark.read.parquet(path).drop("batch_month")
 
 
 def refine_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -571,8 +591,7 @@ def compact_files(spark: SparkSession, data_dir: str, day: str = "2024-03-05") -
     """Event load table written as many small files per day; one day compacted."""
     spark = _prep(spark)
     path = f"{S.run_dir(spark, 'pol_evnt_load_daily')}/table"
-    src = _t(spark, data_dir, "pol_evnt_load").withColumn(
-        "batch_day", F.to_date((F.col("src_batch_id") / 100).cast("int").cast("string"), "yyyyMMdd"))
+    src = _t(spark, data_dir, "pol_evnt_load").withColumn("batch_day", _batch_day())
     # Several small files per day: rows of a day spread over four writers.
     salt = F.pmod(F.xxhash64("evnt_id", "load_ts", "prem_amt"), F.lit(4))
     src.repartition("batch_day", salt).write.partitionBy("batch_day").mode("overwrite").parquet(path)

@@ -89,3 +89,50 @@ def read_evolved(spark: SparkSession, path: str) -> DataFrame:
 def rollback_window(table: SnapshotTable, current: DataFrame, lo: int, hi: int) -> str:
     """Write a new version of `table` without the rows of window [lo, hi]."""
     return table.write(current.filter(~F.col("src_batch_id").between(lo, hi) | F.col("src_batch_id").isNull()))
+
+
+def partition_folder(column: str, value) -> str:
+    return f"{column}={value}"
+
+
+def upsert_partitions(spark: SparkSession, table_path: str, source: DataFrame, keys: list[str],
+                      partition_col: str) -> list[str]:
+    """Copy-on-write upsert that rewrites only the partitions it changes.
+
+    `table_path` is a folder table partitioned by `partition_col` (a date or
+    integer column, for example the batch day). Affected partitions are
+    those holding a target row whose key is in `source` plus those receiving
+    source rows; their new contents (kept rows + source rows) are written to
+    a staging folder, then each affected partition folder is swapped in,
+    the replaced files kept under ``_replaced/``. Every other partition is
+    untouched, so an upsert of one batch window costs the size of the few
+    partitions it touches, not of the table. Returns the affected partition
+    folder names. Source keys must be unique and non-null (see
+    ``upsert.assert_upsertable``).
+    """
+    from batchflow.operators.upsert import assert_upsertable
+
+    assert_upsertable(source, keys)
+    fs = FileSystem(spark)
+    token = uuid.uuid4().hex[:8]
+    target = spark.read.parquet(table_path)
+    src = source.select(*target.columns)
+    src_keys = src.select(*keys).distinct()
+    touched = {r[0] for r in target.join(src_keys, keys, "left_semi").select(partition_col).distinct().collect()}
+    incoming = {r[0] for r in src.select(partition_col).distinct().collect()}
+    affected = sorted(touched | incoming, key=str)
+    if not affected:
+        return []
+    kept = target.filter(F.col(partition_col).isin(affected)).join(src_keys, keys, "left_anti").select(*target.columns)
+    staging = f"{table_path}/_staging/upsert-{token}"
+    kept.unionByName(src).write.partitionBy(partition_col).mode("overwrite").parquet(staging)
+    fs.mkdirs(f"{table_path}/_replaced/upsert-{token}")
+    folders = []
+    for value in affected:
+        name = partition_folder(partition_col, value)
+        folders.append(name)
+        if fs.exists(f"{table_path}/{name}"):
+            fs.rename(f"{table_path}/{name}", f"{table_path}/_replaced/upsert-{token}/{name}")
+        if fs.exists(f"{staging}/{name}"):
+            fs.rename(f"{staging}/{name}", f"{table_path}/{name}")
+    return folders
