@@ -507,12 +507,18 @@ def upsert_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refined event layer: one current row per event id after the window's upsert."""
+    """Refined event layer: one current row per event id after the window's upsert.
+
+    The refined table is kept by batch month; the upsert rewrites only the
+    months holding replaced events or receiving new ones.
+    """
     spark = _prep(spark)
     start = config.latest_per_key(_t(spark, data_dir, "pol_evnt_load"), ["evnt_id"], ["src_batch_id", "load_ts"])
-    table = SnapshotTable(spark, S.run_dir(spark, "pol_evnt_refined"))
-    table.write(upsert.upsert(start, _upsert_source(spark, data_dir, _now()), ["evnt_id"]))
-    return table.read()
+    path = f"{S.run_dir(spark, 'pol_evnt_refined')}/table"
+    start.withColumn("batch_month", _batch_month()).write.partitionBy("batch_month").mode("overwrite").parquet(path)
+    source = _upsert_source(spark, data_dir, _now()).withColumn("batch_month", _batch_month())
+    layout.upsert_partitions(spark, path, source, ["evnt_id"], "batch_month")
+    return spark.read.parquet(path).drop("batch_month")
 
 
 def gated_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ from batchflow.operators.validate import account_number_problems
 from batchflow.plans import control as ctl
 from batchflow.plans.domains import party_name_rows
 from batchflow.plans.pipeline import Warehouse, write_outcome
-from batchflow.plans.tables import AppendTable, SnapshotTable
+from batchflow.operators.layout import upsert_partitions
+from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable
 from batchflow.sources.config import current_flag, latest_per_key
 from batchflow.sources.scan import range_scan
 
@@ -39,6 +40,11 @@ TRANSFORMS = {
     "pol_pty_role_load": "pol_pty_role_trans",
 }
 
+# Refined tables kept by batch month (large, event-sized); the others are
+# dimension-sized and rewritten as a whole version per run.
+MONTH_PARTITIONED = {"POL_EVNT"}
+MONTH_COLUMN = "batch_month"
+
 # Transformed table -> (refined table, key columns, version order columns).
 REFINES = {
     "pol_evnt_trans": ("POL_EVNT", ["evnt_id"], ["src_batch_id", "load_ts"]),
@@ -159,17 +165,20 @@ def transform_to_refine(wh: Warehouse, run_flag: DataFrame, run_ts: dt.datetime)
             for k in keys:
                 keyed = keyed.filter(F.col(k).isNotNull())
             source = latest_per_key(keyed, keys, order)
-            table = SnapshotTable(spark, f"{wh.root}/refined/{refined_name}")
-            current = table.read() if table.exists() else source.limit(0)
-            table.write(upsert(current, source.select(*current.columns), keys))
-            n = table.read().count()
+            if refined_name in MONTH_PARTITIONED:
+                n = _refine_by_month(wh, refined_name, source, keys)
+            else:
+                table = SnapshotTable(spark, f"{wh.root}/refined/{refined_name}")
+                current = table.read() if table.exists() else source.limit(0)
+                table.write(upsert(current, source.select(*current.columns), keys))
+                n = table.read().count()
             result.steps.append(("refine", refined_name, n, "success"))
         if _balance_enabled(run_flag):
             evnt = AppendTable(spark, f"{wh.root}/pol_evnt_trans")
-            refined = SnapshotTable(spark, f"{wh.root}/refined/POL_EVNT")
-            if batch in evnt.run_ids() and refined.exists():
+            refined_path = f"{wh.root}/refined/POL_EVNT"
+            if batch in evnt.run_ids() and FileSystem(spark).exists(refined_path):
                 trans_rows = latest_per_key(evnt.run_rows(batch), ["evnt_id"], ["src_batch_id", "load_ts"])
-                ref_rows = range_scan(refined.read(), lo, hi)
+                ref_rows = range_scan(read_refined(spark, wh, "POL_EVNT"), lo, hi)
                 diff = layer_balance(trans_rows, ref_rows, "stage", "load")
                 off = diff.filter((F.col("row_diff") != 0) | (F.col("prem_diff") != 0)).count()
                 result.steps.append(("balance", "POL_EVNT", off, "success" if off == 0 else "fail"))
@@ -182,6 +191,25 @@ def transform_to_refine(wh: Warehouse, run_flag: DataFrame, run_ts: dt.datetime)
     return result
 
 
+def _refine_by_month(wh: Warehouse, name: str, source: DataFrame, keys: list[str]) -> int:
+    """Upsert into a month-partitioned refined table, rewriting only the months it touches."""
+    spark = wh.spark
+    path = f"{wh.root}/refined/{name}"
+    rows = source.withColumn(MONTH_COLUMN, (F.col("src_batch_id") / 10000).cast("int"))
+    if not FileSystem(spark).exists(path):
+        rows.write.partitionBy(MONTH_COLUMN).mode("overwrite").parquet(path)
+    else:
+        upsert_partitions(spark, path, rows, keys, MONTH_COLUMN)
+    return spark.read.parquet(path).count()
+
+
+def read_refined(spark, wh: Warehouse, name: str) -> DataFrame:
+    """Current rows of a refined table (either layout)."""
+    if name in MONTH_PARTITIONED:
+        return spark.read.parquet(f"{wh.root}/refined/{name}").drop(MONTH_COLUMN)
+    return SnapshotTable(spark, f"{wh.root}/refined/{name}").read()
+
+
 def steps_frame(spark, result: LayerResult) -> DataFrame:
     rows = [(result.workflow, result.load_batch_id, step, table, int(n), status, result.outcome)
             for step, table, n, status in result.steps]

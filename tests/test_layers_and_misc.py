@@ -17,7 +17,7 @@ def test_refine_is_idempotent_and_marks_batch_done(spark, sf01):
     assert t.outcome == "success" and t.load_batch_id == loaded.load_batch_ids[0]
     r = layers.transform_to_refine(wh, flags, run_ts)
     assert r.outcome == "success"
-    refined = jobs.SnapshotTable(spark, f"{wh.root}/refined/POL_EVNT").read()
+    refined = layers.read_refined(spark, wh, "POL_EVNT")
     assert refined.count() == refined.select("evnt_id").distinct().count()
     row = wh.control.read().filter(F.col("load_batch_id") == r.load_batch_id).select(
         "stage_completion_flag", "transformation_completion_flag", "refine_completion_flag").distinct().collect()
