@@ -112,15 +112,18 @@ def upsert_partitions(spark: SparkSession, table_path: str, source: DataFrame, k
     """
     from batchflow.operators.upsert import assert_upsertable
 
-    assert_upsertable(source, keys)
     fs = FileSystem(spark)
     token = uuid.uuid4().hex[:8]
     target = spark.read.parquet(table_path)
-    src = source.select(*target.columns)
+    # Materialize the (window-sized) source once: every later step reads the
+    # copy instead of recomputing its plan, and the lineage is cut.
+    source_copy = f"{table_path}/_staging/upsert-{token}-source"
+    source.select(*target.columns).write.mode("overwrite").parquet(source_copy)
+    src = spark.read.parquet(source_copy)
+    assert_upsertable(src, keys)
     src_keys = src.select(*keys).distinct()
-    touched = {r[0] for r in target.join(src_keys, keys, "left_semi").select(partition_col).distinct().collect()}
-    incoming = {r[0] for r in src.select(partition_col).distinct().collect()}
-    affected = sorted(touched | incoming, key=str)
+    hit = target.join(src_keys, keys, "left_semi").select(partition_col)
+    affected = sorted({r[0] for r in hit.union(src.select(partition_col)).distinct().collect()}, key=str)
     if not affected:
         return []
     kept = target.filter(F.col(partition_col).isin(affected)).join(src_keys, keys, "left_anti").select(*target.columns)
