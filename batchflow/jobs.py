@@ -867,3 +867,18 @@ def transform_to_refine(spark: SparkSession, data_dir: str) -> DataFrame:
                              _codes(spark, data_dir), _t(spark, data_dir, "run_flag"), SOURCE, run_ts)
     result = layers.transform_to_refine(wh, _t(spark, data_dir, "run_flag"), run_ts)
     return layers.steps_frame(spark, result)
+
+
+def event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events with more than one version (corrections), with their first and last amount and type."""
+    return balance.event_corrections(_typed(_prep(spark), data_dir, "pol_evnt_stg"))
+
+
+def staging_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without incremental staged events between the first and last incremental day."""
+    return balance.staging_gap_days(_t(_prep(spark), data_dir, "pol_evnt_stg"))
+
+
+def duplicate_rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly repeated staged event rows per staging day."""
+    return balance.duplicate_rows_per_day(_t(_prep(spark), data_dir, "pol_evnt_stg"))

@@ -63,3 +63,51 @@ def approx_policies_per_day(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("pol_nbr", rsd).cast("bigint").alias("policies"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def event_corrections(typed: DataFrame) -> DataFrame:
+    """Events staged in more than one version: first and last batch, amount, type, and the change.
+
+    Exact repeated rows count once. Versions are ordered by (src_batch_id,
+    prem_amt, evnt_type_cd), a null amount or type lowest, so the first and
+    last picks are stable; the reduction is a per-event aggregate combined
+    map-side.
+    """
+    rows = typed.filter(F.col("evnt_id").isNotNull()).select("evnt_id", "src_batch_id", "prem_amt", "evnt_type_cd").distinct()
+    v = F.struct("src_batch_id", "prem_amt", "evnt_type_cd")
+    agg = rows.groupBy("evnt_id").agg(F.count(F.lit(1)).alias("versions"), F.min(v).alias("_f"), F.max(v).alias("_l"))
+    return agg.filter(F.col("versions") > 1).select(
+        "evnt_id",
+        F.col("versions").cast("bigint").alias("versions"),
+        F.col("_f.src_batch_id").alias("first_batch_id"),
+        F.col("_l.src_batch_id").alias("last_batch_id"),
+        F.col("_f.prem_amt").alias("first_prem_amt"),
+        F.col("_l.prem_amt").alias("last_prem_amt"),
+        (F.col("_l.prem_amt") - F.col("_f.prem_amt")).cast("decimal(19,2)").alias("prem_change"),
+        (~F.col("_f.evnt_type_cd").eqNullSafe(F.col("_l.evnt_type_cd"))).alias("type_changed"),
+    )
+
+
+def staging_gap_days(staged: DataFrame) -> DataFrame:
+    """Calendar days between the first and last incremental staging day with no incremental rows.
+
+    History batches (hour 99) are left out. The day range is generated with
+    ``sequence`` (one row per calendar day, bounded by the span of the data)
+    and anti-joined with the days present.
+    """
+    incr = staged.filter((F.col("src_batch_id") % 100) != 99).select(
+        F.to_date((F.col("src_batch_id") / 100).cast("int").cast("string"), "yyyyMMdd").alias("day"))
+    present = incr.distinct()
+    span = incr.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    days = span.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("gap_date"))
+    return days.join(present, days["gap_date"] == present["day"], "left_anti")
+
+
+def duplicate_rows_per_day(staged: DataFrame) -> DataFrame:
+    """Per staging day: rows, distinct rows and surplus copies of exactly repeated rows."""
+    per_row = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy("src_batch_date").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("surplus_copies"),
+    )
