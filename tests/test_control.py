@@ -9,6 +9,7 @@ UTC = dt.timezone.utc
 
 
 def _control(spark, rows):
+    # Made-up control rows: batch ids, flags and hours are invented for the test.
     full = []
     for i, (bid, flags, ins, arr, err) in enumerate(rows):
         ts = dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(hours=ins)
