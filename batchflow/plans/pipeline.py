@@ -192,15 +192,21 @@ def stage_to_load(
                 diffs = schema_differences(out.schema, target.schema)
                 gated.append((table_name, out, target, diffs))
             hook("gate")
-            for table_name, out, target, diffs in gated:
+            def append(item):
+                table_name, out, target, diffs = item
                 if diffs:
-                    result.statuses.append({"table_name": table_name, "status": "fail", "rows_appended": 0,
-                                            "error": describe_differences(diffs)})
-                    continue
+                    return {"table_name": table_name, "status": "fail", "rows_appended": 0,
+                            "error": describe_differences(diffs)}, None
                 n = target.append(out.select(*target.schema.fieldNames()), result.run_id)
-                result.appended[table_name] = target.run_rows(result.run_id)
-                result.statuses.append({"table_name": table_name, "status": "success", "rows_appended": n,
-                                        "error": None})
+                return {"table_name": table_name, "status": "success", "rows_appended": n, "error": None}, target
+
+            # Independent outputs are appended concurrently; each append is
+            # its own Spark job and commits (or not) on its own.
+            with ThreadPoolExecutor(max_workers=INTERIM_WRITERS) as pool:
+                for status, target in [f.result() for f in [pool.submit(append, g) for g in gated]]:
+                    result.statuses.append(status)
+                    if target is not None:
+                        result.appended[status["table_name"]] = target.run_rows(result.run_id)
             hook("append")
             failed = any(s["status"] == "fail" for s in result.statuses)
             result.outcome = "failure" if failed else "success"
