@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from batchflow.functions.parsing import trim_spaces
+from batchflow.session import work_dir
 from batchflow.sources.config import bounded_broadcast, code_set
 
 UNKNOWN_CODE = "UNK"
@@ -35,12 +36,16 @@ def global_rank(df: DataFrame, order: Column, partitions: int | None = None) ->
 
     Rows are range-partitioned by the order key; each partition ranks its
     own rows, and the driver receives only one row count per partition to
-    turn those into offsets. Range bounds come from Spark's seeded sample, so
-    a recomputed partition (lost executor) gets the same rows and ranks.
+    turn those into offsets. The partitioned rows are checkpointed once, so
+    both passes see every row in the same partition even if a task reruns.
     """
     spark = df.sparkSession
+    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_order", order).repartitionByRange(n, "_order").withColumn("_pid", F.spark_partition_id())
+    # Both passes must see the same partition of every row: checkpoint the
+    # partitioned rows once (reliable, in the shared checkpoint folder).
+    keyed = keyed.checkpoint()
     counts = sorted((r["_pid"], r["count"]) for r in keyed.groupBy("_pid").count().collect())
     offsets, total = [], 0
     for pid, count in counts:

@@ -52,6 +52,8 @@ def work_dir(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf()
     configured = conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = conf.get("spark.master", "")
     if not master.startswith("local"):

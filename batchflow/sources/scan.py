@@ -38,11 +38,15 @@ def window_row_counts(control: DataFrame, driving: DataFrame) -> DataFrame:
     range join runs between that summary and the control rows.
     """
     windows = control.withColumn("lo", F.array_min("min_max_src_batch_id")).withColumn(
-        "hi", F.array_max("min_max_src_batch_id")
-    ).withColumn("_row", F.monotonically_increasing_id())
+        "hi", F.array_max("min_max_src_batch_id"))
+    cols = windows.columns
+    # Identical control rows are counted once and restored afterwards, so no
+    # generated row id is needed (ids are not stable if a task is recomputed).
+    distinct = windows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_batch = driving.groupBy("src_batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    joined = windows.join(
-        per_batch, (per_batch["src_batch_id"] >= windows["lo"]) & (per_batch["src_batch_id"] <= windows["hi"]), "left"
+    joined = distinct.join(
+        per_batch, (per_batch["src_batch_id"] >= distinct["lo"]) & (per_batch["src_batch_id"] <= distinct["hi"]), "left"
     )
-    counts = joined.groupBy("_row").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("driving_rows"))
-    return windows.join(counts, "_row").drop("_row")
+    counts = joined.groupBy(*cols, "_copies").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("driving_rows"))
+    restored = counts.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+    return restored.drop("_copy", "_copies")
