@@ -16,7 +16,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from batchflow import session as S
 from batchflow.functions.batchid import standardize
@@ -774,16 +773,16 @@ def raw_to_stage_events(spark: SparkSession, data_dir: str, load_batch_id: str =
 
 
 def _landing_arrivals(spark, data_dir, root, parts: int = 4) -> list[str]:
-    """Split the landing extract into `parts` arrival folders by ingest time (each a copy of its rows)."""
+    """Split the landing extract into `parts` arrival folders, whole source files together (a copy of its rows)."""
     raw = _t(spark, data_dir, "pol_evnt_landing")
-    bucket = F.ntile(parts).over(Window.orderBy("ingest_ts", "src_file"))
-    tagged = raw.withColumn("arrival", bucket)
+    tagged = raw.withColumn("arrival", F.pmod(F.xxhash64("src_file"), F.lit(parts)) + 1)
     tagged.write.partitionBy("arrival").mode("overwrite").parquet(f"{root}/split")
     out = []
     for i in range(1, parts + 1):
         path = f"{root}/landing/arrival_{i:03d}"
-        spark.read.parquet(f"{root}/split/arrival={i}").write.mode("overwrite").parquet(path)
-        out.append(path)
+        if FileSystem(spark).exists(f"{root}/split/arrival={i}"):
+            spark.read.parquet(f"{root}/split/arrival={i}").write.mode("overwrite").parquet(path)
+            out.append(path)
     return out
 
 
