@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from batchflow.functions.parsing import trim_spaces
-from batchflow.sources.config import bounded_broadcast, code_set
+from batchflow.sources.config import bounded_broadcast, code_set, left_join_on_key
 
 DIFF_SCHEMA = "kind string, column_name string, required_type string, actual_type string"
 
@@ -76,11 +76,14 @@ def event_rule_flags(typed: DataFrame, raw_amount: Column | str, policies: DataF
     known_pol = policies.select(trim_spaces("pol_nbr").alias("_known_pol")).distinct()
     known_types = code_set(code_values, "evnt_type").select(F.col("raw_value").alias("_known_type"))
     amount_raw = F.col(raw_amount) if isinstance(raw_amount, str) else raw_amount
-    counted = typed.withColumn(
-        "_id_rows", F.count(F.lit(1)).over(Window.partitionBy("evnt_id"))
+    # Repeat counts per evnt_id; null ids stay out of the window's shuffle.
+    ids = typed.filter(F.col("evnt_id").isNotNull())
+    counted = ids.withColumn("_id_rows", F.count(F.lit(1)).over(Window.partitionBy("evnt_id"))).unionByName(
+        typed.filter(F.col("evnt_id").isNull()).withColumn("_id_rows", F.lit(None).cast("long"))
     )
-    joined = counted.join(known_pol, counted["pol_nbr"] == known_pol["_known_pol"], "left").join(
-        bounded_broadcast(known_types), trim_spaces(counted["evnt_type_cd"]) == known_types["_known_type"], "left"
+    with_pol = left_join_on_key(counted, F.col("pol_nbr"), known_pol, "_known_pol")
+    joined = with_pol.join(
+        bounded_broadcast(known_types), trim_spaces(with_pol["evnt_type_cd"]) == known_types["_known_type"], "left"
     )
     flags = {
         "not_null_evnt_id": F.col("evnt_id").isNull(),

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from batchflow.functions.parsing import trim_spaces
 from batchflow.operators.lookup import code_lookup
+from batchflow.sources.config import left_join_on_key
 
 EVENT_LOAD_SCHEMA = T.StructType(
     [
@@ -140,7 +141,7 @@ def party_role_rows(roles: DataFrame, policies: DataFrame, code_values: DataFram
     """Party roles of the window with the standard role code and whether the policy is known."""
     keys = window_policies(policies).withColumn("_known", F.lit(True))
     coded = code_lookup(roles, code_values, "role", "role_cd", "role_code")
-    joined = coded.join(keys, trim_spaces(coded["pol_nbr"]) == keys["_pol"], "left")
+    joined = left_join_on_key(coded, trim_spaces(coded["pol_nbr"]), keys, "_pol")
     return joined.select(
         "pty_id", "pol_nbr", "role_code", "pty_nm", "birth_dt", "email_addr",
         F.coalesce(F.col("_known"), F.lit(False)).alias("policy_known"), "src_batch_id",

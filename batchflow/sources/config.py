@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -82,3 +82,19 @@ def latest_per_key(df: DataFrame, keys: list[str], order_desc: list[str]) -> Dat
     packed = F.struct(*[F.col(f"`{c}`") for c in order_desc + others])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_best.`{c}`").alias(c) for c in df.columns])
+
+
+def left_join_on_key(left: DataFrame, key: Column, right: DataFrame, right_key: str) -> DataFrame:
+    """Left join of `left` to `right` on ``key == right[right_key]``, with null-key rows kept out of the shuffle.
+
+    Rows whose key is null can never match, but a shuffle join would still
+    send all of them to one reducer. They bypass the join and get null
+    right-side columns; `right` must hold one row per key.
+    """
+    keyed = left.withColumn("_join_key", key)
+    with_key = keyed.filter(F.col("_join_key").isNotNull())
+    without = keyed.filter(F.col("_join_key").isNull())
+    for field in right.schema.fields:
+        without = without.withColumn(field.name, F.lit(None).cast(field.dataType))
+    joined = with_key.join(right, with_key["_join_key"] == right[right_key], "left")
+    return joined.unionByName(without).drop("_join_key")
