@@ -53,5 +53,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool =
     if check:
         assert_upsertable(source, keys)
     src = source.select(*target.columns)
-    kept = target.join(src.select(*keys), keys, "left_anti").select(*target.columns)
-    return kept.unionByName(src)
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    # Target rows with a null key never match; they bypass the shuffle of the anti-join.
+    kept = target.filter(~has_null).join(src.select(*keys), keys, "left_anti").select(*target.columns)
+    return kept.unionByName(target.filter(has_null)).unionByName(src)
