@@ -28,6 +28,8 @@ from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable, creat
 from batchflow.sources import config, scan
 from batchflow.streaming import landing
 
+# Job parameters: the source system, and the batch window [lo, hi] the
+# window-scoped jobs (scans, domain rows, rules, upserts) work on.
 SOURCE = "pas1"
 WINDOW = (2024030400, 2024031023)
 EVENT_ID_COLS = ["evnt_id", "src_batch_id"]

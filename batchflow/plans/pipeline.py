@@ -178,7 +178,8 @@ def stage_to_load(
             hook("check")
             if "pol_evnt_stg" in driving:
                 rejects = null_key_rejects(interim["pol_evnt_stg"])
-                wh.quarantine("pol_evnt_stg").append(rejects, result.run_id)
+                if rejects.limit(1).count():
+                    wh.quarantine("pol_evnt_stg").append(rejects, result.run_id)
             outputs = {}
             for name in domain_list:
                 drv, src = roles[name]

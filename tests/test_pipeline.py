@@ -26,8 +26,15 @@ def test_stage_to_load_event_appends_domain_rows_and_marks_batch(spark, sf01):
     flags = wh.control.read().filter(F.col("load_batch_id") == result.load_batch_ids[0]).select(
         "stage_completion_flag", "transformation_completion_flag", "refine_completion_flag").distinct().collect()
     assert [tuple(r) for r in flags] == [("Y", "M", "N")]
-    quarantined = wh.quarantine("pol_evnt_stg").read()
-    assert quarantined.filter(F.col("evnt_id").isNotNull() & F.col("pol_nbr").isNotNull()).count() == 0
+    window = jobs._window_events(spark, sf01, result.lo, result.hi)
+    null_keys = window.filter(F.col("evnt_id").isNull() | F.col("pol_nbr").isNull()).count()
+    quarantine = wh.quarantine("pol_evnt_stg")
+    if null_keys:
+        quarantined = quarantine.read()
+        assert quarantined.count() == null_keys
+        assert quarantined.filter(F.col("evnt_id").isNotNull() & F.col("pol_nbr").isNotNull()).count() == 0
+    else:
+        assert quarantine.run_ids() == []
 
 
 @pytest.mark.parametrize("stop_after", ["scan", "materialize", "map", "append"])
