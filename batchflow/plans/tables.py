@@ -175,14 +175,22 @@ class SnapshotTable:
         """Complete versions (those with a success marker), oldest first."""
         return sorted(int(d[1:]) for d in self._version_dirs() if self.fs.exists(f"{self.path}/{d}/_SUCCESS"))
 
+    def _latest_complete(self) -> str | None:
+        # Newest first: normally the first folder checked is complete, so a
+        # table with a long version history still costs one listing.
+        for d in sorted(self._version_dirs(), key=lambda name: int(name[1:]), reverse=True):
+            if self.fs.exists(f"{self.path}/{d}/_SUCCESS"):
+                return f"{self.path}/{d}"
+        return None
+
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self._latest_complete() is not None
 
     def current_path(self) -> str:
-        versions = self.versions()
-        if not versions:
+        latest = self._latest_complete()
+        if latest is None:
             raise FileNotFoundError(f"table {self.path} has no committed version")
-        return f"{self.path}/v{versions[-1]:06d}"
+        return latest
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.current_path())
