@@ -883,3 +883,11 @@ def staging_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly repeated staged event rows per staging day."""
     return balance.duplicate_rows_per_day(_t(_prep(spark), data_dir, "pol_evnt_stg"))
+
+
+def premium_by_lob_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded events, premium and policies per batch month and line of business (latest policy version)."""
+    spark = _prep(spark)
+    master = config.latest_per_key(_typed(spark, data_dir, "pol_stg"), ["pol_nbr"], ["src_batch_id", "pol_ver"])
+    master = lookup.code_lookup(master, _codes(spark, data_dir), "lob", "lob_cd", "lob_code")
+    return balance.premium_by_lob_month(_t(spark, data_dir, "pol_evnt_load"), master)

@@ -111,3 +111,24 @@ def duplicate_rows_per_day(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.sum(F.col("_n") - 1).cast("bigint").alias("surplus_copies"),
     )
+
+
+def premium_by_lob_month(loaded: DataFrame, master: DataFrame) -> DataFrame:
+    """Per batch month and line-of-business code: loaded events, premium total and distinct policies.
+
+    Events are first reduced to one row per (policy, month) — combined
+    map-side, so a policy holding a large share of all events shrinks to a
+    few partial rows before any shuffle — and only then joined to the policy
+    master (one row per policy). Policies without a master row count under
+    ``UNK``.
+    """
+    per_policy = loaded.groupBy("pol_nbr", (F.col("src_batch_id") / 10000).cast("int").alias("batch_month")).agg(
+        F.count(F.lit(1)).alias("_events"), F.sum("prem_amt").alias("_prem"))
+    lob = master.select("pol_nbr", "lob_code")
+    joined = per_policy.join(lob, "pol_nbr", "left").withColumn("lob_code", F.coalesce("lob_code", F.lit("UNK")))
+    return joined.groupBy("batch_month", "lob_code").agg(
+        F.sum("_events").cast("bigint").alias("events"),
+        F.coalesce(F.sum("_prem"), F.lit(0)).cast("decimal(38,2)").alias("premium"),
+        # One row per (policy, month) already, so a plain count is the distinct count.
+        F.count("pol_nbr").cast("bigint").alias("policies"),
+    )
