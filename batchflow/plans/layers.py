@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from batchflow.functions.casting import cast_by_mapping, mapping_for
 from batchflow.operators.balance import layer_balance
 from batchflow.operators.lookup import code_lookup
-from batchflow.operators.upsert import upsert
 from batchflow.operators.validate import account_number_problems
 from batchflow.plans import control as ctl
 from batchflow.plans.domains import party_name_rows
 from batchflow.plans.pipeline import Warehouse, write_outcome
 from batchflow.operators.layout import upsert_partitions
-from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable
+from batchflow.plans.tables import AppendTable, FileSystem
 from batchflow.sources.config import current_flag, latest_per_key
 from batchflow.sources.scan import range_scan
 
@@ -40,9 +39,9 @@ TRANSFORMS = {
     "pol_pty_role_load": "pol_pty_role_trans",
 }
 
-# Refined tables kept by batch month (large, event-sized); the others are
-# dimension-sized and rewritten as a whole version per run.
-MONTH_PARTITIONED = {"POL_EVNT"}
+# Refined tables and the policy master are kept by batch month (of the row's
+# version); an upsert rewrites only the months holding replaced keys and the
+# month receiving the new versions.
 MONTH_COLUMN = "batch_month"
 
 # Transformed table -> (refined table, key columns, version order columns).
@@ -95,21 +94,19 @@ def load_to_transform(wh: Warehouse, staged_policies: DataFrame, cast_mapping: D
         n_bad = AppendTable(spark, f"{wh.root}/checks/account_numbers").append(problems, batch)
         result.steps.append(("account_check", "pol_stg", n_bad, "success"))
 
-        master_table = SnapshotTable(spark, f"{wh.root}/pol_master")
-        if master_table.exists():
-            # Incremental: the previous master plus only the versions staged in this window.
-            window_versions = cast_by_mapping(range_scan(staged_policies, lo, hi),
-                                              mapping_for(cast_mapping, source, "pol_stg"))
-            previous = master_table.read().drop("lob_code", "pol_status_code")
-            candidates = previous.unionByName(window_versions)
+        master_path = f"{wh.root}/pol_master"
+        mapping = mapping_for(cast_mapping, source, "pol_stg")
+        if FileSystem(spark).exists(master_path):
+            # Incremental: only the versions staged in this window compete with the stored rows.
+            versions = cast_by_mapping(range_scan(staged_policies, lo, hi), mapping)
         else:
-            candidates = cast_by_mapping(policies, mapping_for(cast_mapping, source, "pol_stg"))
-        master = latest_per_key(candidates, ["pol_nbr"], ["src_batch_id", "pol_ver"])
-        master = code_lookup(master, code_values, "lob", "lob_cd", "lob_code")
-        master = code_lookup(master, code_values, "pol_status", "pol_status_cd", "pol_status_code")
-        master_table.write(master)
-        master = master_table.read()
-        result.steps.append(("master_load", "pol_master", master.count(), "success"))
+            versions = cast_by_mapping(policies, mapping)
+        newest = latest_per_key(versions.filter(F.col("pol_nbr").isNotNull()), ["pol_nbr"], ["src_batch_id", "pol_ver"])
+        newest = code_lookup(newest, code_values, "lob", "lob_cd", "lob_code")
+        newest = code_lookup(newest, code_values, "pol_status", "pol_status_cd", "pol_status_code")
+        n_master = _upsert_by_month(spark, master_path, newest, ["pol_nbr"], ["src_batch_id", "pol_ver"])
+        master = spark.read.parquet(master_path).drop(MONTH_COLUMN) if n_master else newest.limit(0)
+        result.steps.append(("master_load", "pol_master", n_master, "success"))
 
         window_rows = {}
         for load_name, trans_name in TRANSFORMS.items():
@@ -165,13 +162,7 @@ def transform_to_refine(wh: Warehouse, run_flag: DataFrame, run_ts: dt.datetime)
             for k in keys:
                 keyed = keyed.filter(F.col(k).isNotNull())
             source = latest_per_key(keyed, keys, order)
-            if refined_name in MONTH_PARTITIONED:
-                n = _refine_by_month(wh, refined_name, source, keys)
-            else:
-                table = SnapshotTable(spark, f"{wh.root}/refined/{refined_name}")
-                current = table.read() if table.exists() else source.limit(0)
-                table.write(upsert(current, source.select(*current.columns), keys))
-                n = table.read().count()
+            n = _upsert_by_month(spark, f"{wh.root}/refined/{refined_name}", source, keys, order)
             result.steps.append(("refine", refined_name, n, "success"))
         if _balance_enabled(run_flag):
             evnt = AppendTable(spark, f"{wh.root}/pol_evnt_trans")
@@ -191,23 +182,32 @@ def transform_to_refine(wh: Warehouse, run_flag: DataFrame, run_ts: dt.datetime)
     return result
 
 
-def _refine_by_month(wh: Warehouse, name: str, source: DataFrame, keys: list[str]) -> int:
-    """Upsert into a month-partitioned refined table, rewriting only the months it touches."""
-    spark = wh.spark
-    path = f"{wh.root}/refined/{name}"
-    rows = source.withColumn(MONTH_COLUMN, (F.col("src_batch_id") / 10000).cast("int"))
+def _upsert_by_month(spark, path: str, source: DataFrame, keys: list[str], order: list[str]) -> int:
+    """Upsert `source` (one row per key) into a month-partitioned folder table; returns its row count.
+
+    A stored row wins over a source row with the same key only if it is a
+    later version (by `order`), so runs over older windows (catch-up) never
+    roll a table back. Only touched months are rewritten.
+    """
+    month = (F.col(order[0]) / 10000).cast("int")
     if not FileSystem(spark).exists(path):
-        rows.write.partitionBy(MONTH_COLUMN).mode("overwrite").parquet(path)
-    else:
-        upsert_partitions(spark, path, rows, keys, MONTH_COLUMN)
+        if source.limit(1).count() == 0:
+            return 0
+        source.withColumn(MONTH_COLUMN, month).write.partitionBy(MONTH_COLUMN).mode("overwrite").parquet(path)
+        return spark.read.parquet(path).count()
+    stored = spark.read.parquet(path).drop(MONTH_COLUMN)
+    same_keys = stored.join(source.select(*keys).distinct(), keys, "left_semi")
+    winners = latest_per_key(same_keys.unionByName(source.select(*stored.columns)), keys, order)
+    upsert_partitions(spark, path, winners.withColumn(MONTH_COLUMN, month), keys, MONTH_COLUMN)
     return spark.read.parquet(path).count()
 
 
-def read_refined(spark, wh: Warehouse, name: str) -> DataFrame:
-    """Current rows of a refined table (either layout)."""
-    if name in MONTH_PARTITIONED:
-        return spark.read.parquet(f"{wh.root}/refined/{name}").drop(MONTH_COLUMN)
-    return SnapshotTable(spark, f"{wh.root}/refined/{name}").read()
+def read_refined(spark, wh: Warehouse, name: str) -> DataFrame | None:
+    """Current rows of a refined table (None while it has never received a row)."""
+    path = f"{wh.root}/refined/{name}"
+    if not FileSystem(spark).exists(path):
+        return None
+    return spark.read.parquet(path).drop(MONTH_COLUMN)
 
 
 def steps_frame(spark, result: LayerResult) -> DataFrame:

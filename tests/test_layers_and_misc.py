@@ -89,3 +89,18 @@ def test_create_load_tables_declares_schemas(spark, sf01):
     assert {"pol_evnt_load", "pol_load", "pol_pty_role_load"} <= set(out)
     loaded = spark.read.parquet(out["pol_evnt_load"].location)
     assert loaded.count() == 0 and loaded.schema.fieldNames() == jobs.domains.EVENT_LOAD_SCHEMA.fieldNames()
+
+
+def test_month_upsert_never_rolls_back_a_newer_version(spark, tmp_path):
+    from batchflow.plans.layers import _upsert_by_month
+
+    path = str(tmp_path / "refined")
+    # Made-up policy versions: P1 newer in March, P2 only in January.
+    first = spark.createDataFrame([("P1", 2024030100, "new"), ("P2", 2024010100, "b")], "k string, src_batch_id int, v string")
+    assert _upsert_by_month(spark, path, first, ["k"], ["src_batch_id"]) == 2
+    older = spark.createDataFrame([("P1", 2024020100, "old"), ("P3", 2024020100, "c")], "k string, src_batch_id int, v string")
+    assert _upsert_by_month(spark, path, older, ["k"], ["src_batch_id"]) == 3
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "src_batch_id", "v").collect())
+    assert got == [("P1", 2024030100, "new"), ("P2", 2024010100, "b"), ("P3", 2024020100, "c")]
+    empty_path = str(tmp_path / "never")
+    assert _upsert_by_month(spark, empty_path, first.limit(0), ["k"], ["src_batch_id"]) == 0
