@@ -609,16 +609,19 @@ def compact_files(spark: SparkSession, data_dir: str, day: str = "2024-03-05") -
 
 
 def rollback_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event load table with the demo window's rows removed and its interim copy dropped."""
+    """Event load table with the demo window's rows removed and its interim copy dropped.
+
+    The table is kept by batch month, so only the months the window overlaps
+    are rewritten.
+    """
     spark = _prep(spark)
     lo, hi = WINDOW
-    root = S.run_dir(spark, "rollback")
-    wh = pipeline.Warehouse(spark, root)
+    wh = pipeline.Warehouse(spark, S.run_dir(spark, "rollback"))
     pipeline.materialize(spark, {"pol_evnt_stg": _window_events(spark, data_dir)}, wh.interim_dir(SOURCE, lo, hi))
-    table = SnapshotTable(spark, f"{root}/pol_evnt_load")
-    layout.rollback_window(table, _t(spark, data_dir, "pol_evnt_load"), lo, hi)
+    path = _monthly_load_table(spark, data_dir, "pol_evnt_load")
+    layout.rollback_window_by_month(spark, path, lo, hi)
     pipeline.drop_interim(wh, SOURCE, lo, hi)
-    return table.read()
+    return spark.read.parquet(path).drop("batch_month")
 
 
 # ---------------------------------------------------------------- layer runs

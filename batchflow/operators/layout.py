@@ -91,6 +91,35 @@ def rollback_window(table: SnapshotTable, current: DataFrame, lo: int, hi: int)
     return table.write(current.filter(~F.col("src_batch_id").between(lo, hi) | F.col("src_batch_id").isNull()))
 
 
+def rollback_window_by_month(spark: SparkSession, table_path: str, lo: int, hi: int,
+                             month_col: str = "batch_month") -> list[str]:
+    """Remove the rows of window [lo, hi] from a table partitioned by batch month (``src_batch_id // 10000``).
+
+    Only the months the window overlaps are rewritten (staged, then swapped
+    in; replaced files kept under ``_replaced/``). Returns the rewritten
+    partition folders.
+    """
+    fs = FileSystem(spark)
+    token = uuid.uuid4().hex[:8]
+    months = [m for m in range(lo // 10000, hi // 10000 + 1) if 1 <= m % 100 <= 12]
+    present = [m for m in months if fs.exists(f"{table_path}/{partition_folder(month_col, m)}")]
+    if not present:
+        return []
+    table = spark.read.parquet(table_path)
+    kept = table.filter(F.col(month_col).isin(present) & ~F.col("src_batch_id").between(lo, hi))
+    staging = f"{table_path}/_staging/rollback-{token}"
+    kept.write.partitionBy(month_col).mode("overwrite").parquet(staging)
+    fs.mkdirs(f"{table_path}/_replaced/rollback-{token}")
+    folders = []
+    for m in present:
+        name = partition_folder(month_col, m)
+        folders.append(name)
+        fs.rename(f"{table_path}/{name}", f"{table_path}/_replaced/rollback-{token}/{name}")
+        if fs.exists(f"{staging}/{name}"):
+            fs.rename(f"{staging}/{name}", f"{table_path}/{name}")
+    return folders
+
+
 def partition_folder(column: str, value) -> str:
     return f"{column}={value}"
 

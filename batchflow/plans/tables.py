@@ -156,6 +156,15 @@ class AppendTable:
         self.fs.rename(staging, final)
         return self.spark.read.parquet(final).count()
 
+    def retract(self, run_id: str) -> bool:
+        """Take back the rows of one run (rollback of its batch): its folder moves under ``_replaced/``."""
+        final = f"{self.path}/{RUN_COLUMN}={run_id}"
+        if not self.fs.exists(final):
+            return False
+        self.fs.mkdirs(f"{self.path}/_replaced")
+        self.fs.rename(final, f"{self.path}/_replaced/{run_id}-{uuid.uuid4().hex[:8]}")
+        return True
+
     def run_rows(self, run_id: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{RUN_COLUMN}={run_id}")
 

@@ -76,3 +76,13 @@ def test_config_tables_from_declared_schemas(spark, tmp_path, sf001):
         assert table.read().count() == 0
         given = jobs._t(spark, sf001, name).schema
         assert [(f.name, f.dataType) for f in given] == [(f.name, f.dataType) for f in schema]
+
+
+def test_retract_takes_back_one_run(spark, tmp_path):
+    from batchflow.plans.tables import AppendTable
+
+    table = AppendTable(spark, str(tmp_path / "a"))
+    table.append(spark.createDataFrame([(1,)], "x int"), "b1")
+    table.append(spark.createDataFrame([(2,), (3,)], "x int"), "b2")
+    assert table.retract("b2") and not table.retract("b2")
+    assert sorted(r.x for r in table.read().collect()) == [1]
