@@ -28,6 +28,9 @@ def build_session(app_name: str = "batchflow", master: str | None = None, **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        # Interim copies and load appends of one run are submitted from a
+        # small thread pool; FAIR scheduling lets those jobs share executors.
+        "spark.scheduler.mode": "FAIR",
     }
     defaults.update(conf)
     for key, value in defaults.items():
