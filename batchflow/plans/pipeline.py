@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchflow.functions.casting import cast_by_mapping, mapping_for, source_mappings
-from batchflow.functions.parsing import trim_spaces
 from batchflow.plans import control as ctl
 from batchflow.plans.domains import DOMAIN_TABLES, DOMAINS, TARGET_SCHEMAS
 from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable
@@ -242,6 +241,3 @@ def drop_interim(wh: Warehouse, source: str, lo: int, hi: int) -> None:
     """Remove the interim copies this library wrote for one window (after a rollback of that window)."""
     FileSystem(wh.spark).delete(wh.interim_dir(source, lo, hi))
 
-
-def trimmed_policy_keys(policies: DataFrame) -> DataFrame:
-    return policies.select(trim_spaces("pol_nbr").alias("pol_nbr")).filter(F.col("pol_nbr").isNotNull()).distinct()

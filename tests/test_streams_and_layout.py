@@ -86,3 +86,14 @@ def test_retract_takes_back_one_run(spark, tmp_path):
     table.append(spark.createDataFrame([(2,), (3,)], "x int"), "b2")
     assert table.retract("b2") and not table.retract("b2")
     assert sorted(r.x for r in table.read().collect()) == [1]
+
+
+def test_stream_writes_rejects_apart(spark, sf001, tmp_path):
+    target = landing.StreamTarget(str(tmp_path / "staged"), str(tmp_path / "rejects"), str(tmp_path / "ckpt"))
+    landing.drain(spark, sf001, target, glob="pol_evnt_landing.parquet")
+    rejects = landing.read_rejects(spark, target)
+    expected = landing.rejected_rows(jobs._t(spark, sf001, "pol_evnt_landing"))
+    assert _rows(rejects.select(*expected.columns)) == _rows(expected)
+    staged = landing.read_staged(spark, target)
+    total = jobs._t(spark, sf001, "pol_evnt_landing").count()
+    assert staged.count() + rejects.count() == total
