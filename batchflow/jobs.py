@@ -688,6 +688,18 @@ def stage_to_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "load_batch_id", F.lit(result.load_batch_ids[0] if result.load_batch_ids else None))
 
 
+def stage_to_load_all_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event, policy and party stage-to-load in series on one incremental batch, with one outcome.
+
+    This is how the layered job runs the stage-to-load layer: one selection,
+    one window, the entities of all three domains scanned and materialized
+    once, and a single outcome written back for the batch.
+    """
+    _, result = _stage_to_load(spark, data_dir, ["event", "policy", "party"], "incr", "stage_to_load_all_domains")
+    return _status_frame(spark, result).withColumn("outcome", F.lit(result.outcome)).withColumn(
+        "load_batch_id", F.lit(result.load_batch_ids[0] if result.load_batch_ids else None))
+
+
 def drain_batches(spark: SparkSession, data_dir: str, passes: int = 9) -> DataFrame:
     """Up to nine incremental event runs in a row, each on the control table the previous one left."""
     spark = _prep(spark)

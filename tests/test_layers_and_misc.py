@@ -104,3 +104,14 @@ def test_month_upsert_never_rolls_back_a_newer_version(spark, tmp_path):
     assert got == [("P1", 2024030100, "new"), ("P2", 2024010100, "b"), ("P3", 2024020100, "c")]
     empty_path = str(tmp_path / "never")
     assert _upsert_by_month(spark, empty_path, first.limit(0), ["k"], ["src_batch_id"]) == 0
+
+
+def test_all_domains_run_matches_single_domain_runs(spark, sf01):
+    rows = jobs.stage_to_load_all_domains(spark, sf01).collect()
+    got = {r.table_name: (r.status, r.rows_appended) for r in rows}
+    single = {}
+    for frame in (jobs.stage_to_load_policy(spark, sf01), jobs.stage_to_load_party(spark, sf01)):
+        single.update({r.table_name: (r.status, r.rows_appended) for r in frame.collect()})
+    single["pol_evnt_load"] = ("success", jobs.stage_to_load_event(spark, sf01).count())
+    assert got == single
+    assert {r.outcome for r in rows} == {"success"} and len({r.load_batch_id for r in rows}) == 1
