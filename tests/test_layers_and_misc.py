@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from batchflow import jobs
@@ -106,12 +107,14 @@ def test_month_upsert_never_rolls_back_a_newer_version(spark, tmp_path):
     assert _upsert_by_month(spark, empty_path, first.limit(0), ["k"], ["src_batch_id"]) == 0
 
 
-def test_all_domains_run_matches_single_domain_runs(spark, sf01):
-    rows = jobs.stage_to_load_all_domains(spark, sf01).collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_all_domains_run_matches_single_domain_runs(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    rows = jobs.stage_to_load_all_domains(spark, data_dir).collect()
     got = {r.table_name: (r.status, r.rows_appended) for r in rows}
     single = {}
-    for frame in (jobs.stage_to_load_policy(spark, sf01), jobs.stage_to_load_party(spark, sf01)):
+    for frame in (jobs.stage_to_load_policy(spark, data_dir), jobs.stage_to_load_party(spark, data_dir)):
         single.update({r.table_name: (r.status, r.rows_appended) for r in frame.collect()})
-    single["pol_evnt_load"] = ("success", jobs.stage_to_load_event(spark, sf01).count())
+    single["pol_evnt_load"] = ("success", jobs.stage_to_load_event(spark, data_dir).count())
     assert got == single
     assert {r.outcome for r in rows} == {"success"} and len({r.load_batch_id for r in rows}) == 1
