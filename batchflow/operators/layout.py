@@ -150,7 +150,9 @@ def upsert_partitions(spark: SparkSession, table_path: str, source: DataFrame, k
     source.select(*target.columns).write.mode("overwrite").parquet(source_copy)
     src = spark.read.parquet(source_copy)
     assert_upsertable(src, keys)
-    src_keys = src.select(*keys).distinct()
+    # Keys are unique (checked above) and semi/anti joins ignore repeats, so
+    # no distinct: a small key set broadcasts straight from the scan.
+    src_keys = src.select(*keys)
     hit = target.join(src_keys, keys, "left_semi").select(partition_col)
     affected = sorted({r[0] for r in hit.union(src.select(partition_col)).distinct().collect()}, key=str)
     if not affected:
