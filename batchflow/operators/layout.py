@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchflow.plans.tables import FileSystem, SnapshotTable
 
@@ -24,6 +25,22 @@ def clustered_writer(df: DataFrame, keys: list[str], files: int):
     return df.repartitionByRange(files, *keys).sortWithinPartitions(*keys).write
 
 
+def partitioned_writer(df: DataFrame, partition_col: str, files_per_value: int):
+    """Writer for a ``partitionBy(partition_col)`` write with about `files_per_value` files per partition value.
+
+    Without a repartition every task writes one file per value it holds
+    (tasks x values small files). Hashing rows on (value, hash of the row
+    mod files_per_value) gives each value that many groups, so a hot value
+    (a month holding a third of the rows) is still written by several
+    tasks, and a small one by one. The hash is deterministic, so a retried
+    task after a lost executor sends every row to the same group again.
+    """
+    hashable = [F.col(f.name) for f in df.schema.fields
+                if f.name != partition_col and not isinstance(f.dataType, T.MapType)]
+    salt = F.pmod(F.xxhash64(*hashable), F.lit(max(1, files_per_value))) if hashable else F.lit(0)
+    return df.repartition(F.col(partition_col), salt).write.partitionBy(partition_col)
+
+
 def cluster_table(table: SnapshotTable, df: DataFrame, keys: list[str], files: int) -> str:
     """Rewrite `df` into a new version of `table` laid out by `keys`; keys are recorded with the table.
 
@@ -108,7 +125,9 @@ def rollback_window_by_month(spark: SparkSession, table_path: str, lo: int, hi:
     table = spark.read.parquet(table_path)
     kept = table.filter(F.col(month_col).isin(present) & ~F.col("src_batch_id").between(lo, hi))
     staging = f"{table_path}/_staging/rollback-{token}"
-    kept.write.partitionBy(month_col).mode("overwrite").parquet(staging)
+    per_value = files_for_bytes(
+        sum(folder_bytes(spark, f"{table_path}/{partition_folder(month_col, m)}") for m in present) // len(present))
+    partitioned_writer(kept, month_col, per_value).mode("overwrite").parquet(staging)
     fs.mkdirs(f"{table_path}/_replaced/rollback-{token}")
     folders = []
     for m in present:
@@ -159,7 +178,10 @@ def upsert_partitions(spark: SparkSession, table_path: str, source: DataFrame, k
         return []
     kept = target.filter(F.col(partition_col).isin(affected)).join(src_keys, keys, "left_anti").select(*target.columns)
     staging = f"{table_path}/_staging/upsert-{token}"
-    kept.unionByName(src).write.partitionBy(partition_col).mode("overwrite").parquet(staging)
+    rewritten = sum(folder_bytes(spark, f"{table_path}/{partition_folder(partition_col, v)}") for v in affected
+                    if fs.exists(f"{table_path}/{partition_folder(partition_col, v)}"))
+    per_value = files_for_bytes((rewritten + folder_bytes(spark, source_copy)) // len(affected))
+    partitioned_writer(kept.unionByName(src), partition_col, per_value).mode("overwrite").parquet(staging)
     fs.mkdirs(f"{table_path}/_replaced/upsert-{token}")
     folders = []
     for value in affected:
