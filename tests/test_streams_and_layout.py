@@ -97,3 +97,27 @@ def test_stream_writes_rejects_apart(spark, sf001, tmp_path):
     staged = landing.read_staged(spark, target)
     total = jobs._t(spark, sf001, "pol_evnt_landing").count()
     assert staged.count() + rejects.count() == total
+
+
+def test_partitioned_writer_bounds_files_per_value(spark, tmp_path):
+    # Made-up rows: month 202401 is hot (most rows), keys repeat or are null, and a map column rides along.
+    rows = [(202401, f"E{i % 50}" if i % 7 else None, {"k": str(i)}, i) for i in range(3000)]
+    rows += [(202402, "E1", {}, 1), (202402, "E1", {}, 1), (202403, None, None, None)]
+    df = spark.createDataFrame(rows, "batch_month int, evnt_id string, attrs map<string,string>, n int")
+    path = str(tmp_path / "parts")
+    # AQE would merge these tiny groups into one task; turned off so the hash groups show as files.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        layout.partitioned_writer(df.repartition(8), "batch_month", 3).mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    back = spark.read.parquet(path).select(*df.columns)
+    key = lambda r: (r.batch_month, r.evnt_id or "", r.n if r.n is not None else -1,
+                     sorted((r.attrs or {}).items()), r.attrs is None)
+    assert sorted(back.collect(), key=key) == sorted(df.collect(), key=key)
+    files = back.inputFiles()
+    per_month = {m: sum(f"batch_month={m}/" in f for f in files) for m in (202401, 202402, 202403)}
+    assert 1 < per_month[202401] <= 3
+    assert per_month[202402] == 1 and per_month[202403] == 1
