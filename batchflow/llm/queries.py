@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import language_id, licenses, mixing, packing, quality, token_counts
+from batchflow.llm import language_id, licenses, mixing, ngram_join, packing, quality, token_counts
 from batchflow.llm.words import words
 from batchflow.session import prepare, read_table
 
@@ -61,3 +61,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     known = language_id.profiles(docs.where(~held_out))
     return language_id.identified(docs.select("doc_id", held_out.alias("held_out"), "text"), known).drop("text")
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with the smallest id that links between similar texts lead to."""
+    return ngram_join.joined(read_table(prepare(spark), data_dir, "documents"))
