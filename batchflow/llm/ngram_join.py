@@ -36,8 +36,8 @@ SIZE, PERCENT = 4, 85
 COMMON = 100_000
 #: Shingles a worker gathers before it counts them.
 GATHERED = 4_000_000
-#: Words of 64 parity bits per text, and texts of a list or of a search compared in one task.
-PARITY_WORDS, BLOCK = 16, 256
+#: 64-bit words of parity that every text has at least, and texts of a list or of a search that are compared at once.
+PARITY_WORDS, BLOCK = 8, 256
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -71,15 +71,19 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     return grams[order], counts[order]
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """Bits that tell whether a set has an odd number of shingles in each of equal ranges of a hash.
+def parity(shingles: np.ndarray, words: int) -> np.ndarray:
+    """Bits that tell whether a set has an odd number of shingles in each of equal parts of a hash's range.
 
     Every shingle that only one of two sets has changes one bit, so that the bits in which two sets differ are
     never more than the shingles in which they do.
     """
-    width = 64 * PARITY_WORDS
-    odd = np.bincount((mixed(shingles) % np.uint64(width)).astype(np.int64), minlength=width) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    part = (mixed(shingles) & np.uint64(64 * words - 1)).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=64 * words) & 1).astype(np.uint8)).view(np.int64)
+
+
+def parity_words(n: int) -> int:
+    """A power of two that gives a set of `n` shingles two bits for each, or more."""
+    return max(PARITY_WORDS, 1 << (2 * n // 64).bit_length())
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -89,12 +93,12 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def text_sets(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets), parity and prefix of every text."""
+    """doc_id, n_shingles, set_id (equal for equal sets), parity, its short form and prefix of every text."""
     grams, counts = common
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, bits, prefixes = [], [], [], []
+            sizes, ids, bits, brief, prefixes = [], [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py() or "", size)
                 n = len(shingles)
@@ -105,23 +109,34 @@ def text_sets(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], size: int,
                 rarest = np.lexsort((shingles, frequency))[: prefix_length(n, percent)] if n else []
                 sizes.append(n)
                 ids.append(set_id(shingles))
-                bits.append(parity(shingles))
+                bits.append(parity(shingles, parity_words(n)))
+                brief.append(parity(shingles, PARITY_WORDS))
                 prefixes.append(shingles[rarest].view(np.int64) if n else shingles.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(bits, pa.list_(pa.int64())), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", "parity", "prefix"])
+                 *(pa.array(column, pa.list_(pa.int64())) for column in (bits, brief, prefixes))],
+                names=["doc_id", "n_shingles", "set_id", "parity", "brief", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, set_id bigint, parity array<bigint>, prefix array<bigint>")
+        describe, "doc_id bigint, n_shingles bigint, set_id bigint,"
+                  " parity array<bigint>, brief array<bigint>, prefix array<bigint>")
+
+
+def _xor(x: Column, y: Column) -> Column:
+    return F.zip_with(x, y, lambda a, b: a.bitwiseXOR(b))
 
 
 def may_link(n: Column, other_n: Column, bits: Column, other_bits: Column, percent: int) -> Column:
     """Whether sizes and parity bits of two sets allow a link."""
-    differing = F.aggregate(F.zip_with(bits, other_bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    # A set just above a power of two has twice the words of one just below; its halves add up to as many.
+    words = F.least(F.size(bits), F.size(other_bits))
+    x, y = (F.when(F.size(b) == 2 * words, _xor(F.slice(b, F.lit(1), words), F.slice(b, words + 1, words))).otherwise(b)
+            for b in (bits, other_bits))
+    differing = F.aggregate(_xor(x, y), F.lit(0), lambda total, word: total + F.bit_count(word))
     # |x - y| = |x| + |y| - 2 overlap, and a link needs overlap * (100 + percent) >= percent * (|x| + |y|).
-    return ((100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
-            & (differing * (100 + percent) <= (100 - percent) * (n + other_n)))
+    return ((100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & (
+        (F.greatest(F.size(bits), F.size(other_bits)) > 2 * words)
+        | (differing * (100 + percent) <= (100 - percent) * (n + other_n))))
 
 
 def divide_skip(lists: Iterable[np.ndarray], least: int) -> dict[int, int]:
@@ -178,7 +193,7 @@ def searched(pairs: DataFrame, apart: DataFrame, docs: DataFrame, size: int, per
     wanted = saved(members.union(members.select("a", "_block", F.col("a").alias("b")).distinct()), "wanted")
     ids = saved(apart.join(wanted.select(F.col("b").alias("set_id")).distinct(), "set_id", "left_semi").select("id"), "ids")
     texts = docs.select("doc_id", "text").join(ids, docs["doc_id"] == ids["id"], "left_semi").select("text")
-    sets = saved(texts.mapInArrow(shingle, "b bigint, shingles binary"), "sets").dropDuplicates(["b"])
+    sets = saved(texts.mapInArrow(shingle, "b bigint, shingles binary"), "sets")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -194,34 +209,53 @@ def searched(pairs: DataFrame, apart: DataFrame, docs: DataFrame, size: int, per
             .repartition("a", "_block").sortWithinPartitions("a", "_block").mapInArrow(search, "a bigint, b bigint"))
 
 
-def cross_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of texts in one list that are in different components and that sizes and bits allow.
+def possible_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in one list that are in different components and that sizes and brief parity allow.
 
     A long list is cut into blocks, and each pair of blocks is compared in one task.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for _, cell in groupby(rows, itemgetter(0, 1, 2)):
-            _, low, high, block, ids, n, component, bits = zip(*cell)
-            ids, n, component, block = (np.array(x) for x in (ids, n, component, block))
-            bits = np.array(bits, np.int64).view(np.uint64)
-            one, two = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
-            both = n[one][:, None] + n[two]
-            apart = np.bitwise_count(bits[one][:, None] ^ bits[two]).sum(axis=2, dtype=np.int64)
-            i, j = np.nonzero((component[one][:, None] != component[two]) & (apart * (100 + percent) <= (100 - percent) * both)
-                              & (100 * np.minimum(n[one][:, None], n[two]) >= percent * np.maximum(n[one][:, None], n[two])))
-            a, b = ids[one][i], ids[two][j]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    lists = postings.groupBy("gram").agg(F.count("*").alias("_n"), F.min("component").alias("_least"), F.max("component").alias("_most"))
+        rest = None
+        for batch in batches:
+            batch = pa.concat_batches([rest, batch]) if rest is not None else batch
+            cell = np.stack([batch[name].to_numpy() for name in ("gram", "low", "high")])
+            # The last cell may go on in the next batch.
+            last = int(np.flatnonzero((cell != cell[:, -1:]).any(axis=0)).max(initial=-1)) + 1 if batch.num_rows else 0
+            rest = batch.slice(last)
+            yield pairs(batch.slice(0, last), cell[:, :last])
+        if rest is not None:
+            yield pairs(rest, np.stack([rest[name].to_numpy() for name in ("gram", "low", "high")]))
+
+    def pairs(batch: pa.RecordBatch, cell: np.ndarray) -> pa.RecordBatch:
+        ids, n, component = (batch[name].to_numpy() for name in ("set_id", "n", "component"))
+        bits = batch["brief"].flatten().to_numpy().view(np.uint64).reshape(len(ids), PARITY_WORDS)
+        found = [np.zeros((2, 0), np.int64)]
+        one = np.arange(len(ids))
+        for apart in range(1, len(ids)):
+            one = one[: np.searchsorted(one, len(ids) - apart)]
+            one = one[(cell[:, one] == cell[:, one + apart]).all(axis=0)]
+            if not len(one):
+                break
+            two = one + apart
+            low, high = np.minimum(n[one], n[two]), np.maximum(n[one], n[two])
+            close = (component[one] != component[two]) & (100 * low >= percent * high)
+            a, b = one[close], two[close]
+            differing = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+            close = differing * (100 + percent) <= (100 - percent) * (n[a] + n[b])
+            found.append(np.sort([ids[a[close]], ids[b[close]]], axis=0))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    lists = postings.groupBy("gram").agg(
+        F.count("*").alias("_n"), F.min("component").alias("_least"), F.max("component").alias("_most"))
     lists = saved(lists.where("_least < _most").select("gram", F.ceil(F.col("_n") / BLOCK).cast("int").alias("_blocks")), "lists")
     own = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
     cells = (postings.join(lists, "gram").withColumn("_own", own)
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-             .select("gram", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"),
-                     "_own", "set_id", "n", "component", "parity"))
-    return (cells.repartition("gram", "_low", "_high").sortWithinPartitions("gram", "_low", "_high")
+             .select("gram", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"),
+                     "set_id", "n", "component", "brief"))
+    return (cells.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high")
             .mapInArrow(compare, "a bigint, b bigint").distinct())
 
 
@@ -235,24 +269,27 @@ def joined(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFra
     sets = saved(text_sets(docs, common_shingles(docs, size), size, percent), "text-sets")
     named = sets.where("n_shingles > 0 and doc_id is not null")
     apart = saved(named.groupBy("set_id").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity"),
-        F.first("prefix").alias("prefix")), "apart")
-
-    postings = apart.select(F.explode("prefix").alias("gram"), "set_id")
-    lists = postings.groupBy("gram").agg(F.count("*").alias("_n"), F.min("set_id").alias("first")).where("_n > 1").drop("_n")
-    postings = saved(postings.join(saved(lists, "lists"), "gram"), "postings")
-    one, two = (apart.select(F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"), F.col("parity").alias(f"{name}_bits"))
-                for name in "ab")
-    stars = postings.where("first <> set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    stars = saved(stars.join(one, "a").join(two, "b").where(
-        may_link(F.col("a_n"), F.col("b_n"), F.col("a_bits"), F.col("b_bits"), percent)).select("a", "b"), "stars")
-    links = saved(searched(stars, apart, docs, size, percent), "links")
+        F.min("doc_id").alias("id"), *(F.first(name).alias(name) for name in ("n_shingles", "parity", "brief")))
+        .withColumnRenamed("n_shingles", "n"), "apart")
+
+    postings = named.select(F.explode("prefix").alias("gram"), "set_id")
+    lists = postings.groupBy("gram").agg(F.min("set_id").alias("first"), F.max("set_id").alias("_last")).where("first < _last")
+    postings = saved(postings.join(saved(lists.drop("_last"), "lists"), "gram").distinct(), "postings")
+
+    def allowed(pairs: DataFrame) -> DataFrame:
+        one, two = (apart.select(F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("parity").alias(f"{x}_bits"))
+                    for x in "ab")
+        return saved(pairs.join(one, "a").join(two, "b").where(
+            may_link(F.col("a_n"), F.col("b_n"), F.col("a_bits"), F.col("b_bits"), percent)).select("a", "b"), "allowed")
+
+    stars = postings.where("first < set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
+    links = saved(searched(allowed(stars), apart, docs, size, percent), "links")
 
     known = components(links).withColumnRenamed("node", "set_id")
     members = saved(apart.join(known, "set_id", "left").select(
-        "set_id", "n", "parity", F.coalesce("component", "set_id").alias("component")), "members")
-    others = saved(cross_pairs(postings.select("gram", "set_id").join(members, "set_id"), percent), "others")
-    more = searched(others, apart, docs, size, percent)
+        "set_id", "n", "brief", F.coalesce("component", "set_id").alias("component")), "members")
+    others = possible_pairs(postings.select("gram", "set_id").join(members, "set_id"), percent)
+    more = searched(allowed(others), apart, docs, size, percent)
 
     known = components(links.union(more)).withColumnRenamed("node", "set_id")
     placed = saved(named.join(known, "set_id", "left").select(
