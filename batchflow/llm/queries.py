@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import language_id, licenses, mixing, ngram_join, packing, quality, token_counts
+from batchflow.llm import html_text, language_id, licenses, mixing, ngram_join, packing, quality, token_counts
 from batchflow.llm.words import words
 from batchflow.session import prepare, read_table
 
@@ -66,3 +66,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the smallest id that links between similar texts lead to."""
     return ngram_join.joined(read_table(prepare(spark), data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(prepare(spark), data_dir, "pages").select("page_id", "url", "html")
+    return html_text.main_texts(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
