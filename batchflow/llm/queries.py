@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import html_text, language_id, licenses, mixing, ngram_join, packing, quality, token_counts
+from batchflow.llm import html_text, language_id, licenses, mixing, ngram_join, packing, quality, token_counts, warc
 from batchflow.llm.words import words
-from batchflow.session import prepare, read_table
+from batchflow.session import prepare, read_table, run_dir
 
 #: Tokens of a training window, and the id that ends a document.
 WINDOW, END_ID = 4096, 2
@@ -72,3 +72,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(prepare(spark), data_dir, "pages").select("page_id", "url", "html")
     return html_text.main_texts(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page written to WARC archives, equal pages as revisits, and read back."""
+    warc.register(prepare(spark))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    folder = run_dir(spark, "archive")
+    warc.archived(pages, key="page_id").write.format("warc").mode("append").save(folder)
+    archive = lambda columns: spark.read.format("warc").schema(columns).load(folder)
+    page_id = lambda column: F.regexp_extract(column, r"^<urn:page_id:(-?\d+)>$", 1).cast("long")
+    # The payloads of responses are read and digested again; of revisits, only the headers are read.
+    responses = archive("record_id string, record_type string, payload binary").where("record_type = 'response'")
+    revisits = archive("record_id string, record_type string, refers_to string, payload_digest string,"
+                       " payload_length bigint").where("record_type = 'revisit'")
+    return responses.select(
+        page_id("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"), "record_type", F.lit(None).cast("long").alias("refers_to"),
+    ).union(revisits.select(
+        page_id("record_id"), "payload_length", F.regexp_replace("payload_digest", "^sha1:", ""), "record_type",
+        page_id("refers_to")))
