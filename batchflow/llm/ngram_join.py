@@ -5,11 +5,11 @@ they meet in enough lists. The search goes in steps, each exact:
 
 1. Equal sets are one text. Only the rarest shingles of a text are looked up, as many as two linked texts can't
    both lack (`prefix`); lists of one text are dropped.
-2. The texts of a list are compared with its first text. Sizes and parity bits, which bound the difference of two
-   sets from below, rule out most pairs; the others are searched by `DivideSkip`: the text's short lists are
-   merged, its long ones probed for what the merge has found.
-3. Texts linked so far form components. Where a list still holds several, texts of different ones are compared
-   in the same way. A group of thousands of copies is thus done in step 2, by one comparison per text.
+2. The texts of a list are compared. Sizes and parity bits, which bound the difference of two sets from below,
+   rule out most pairs; the others are searched by `divide_skip`: a text's short lists are merged, its long ones
+   probed for what the merge has found.
+3. At first each text is searched for one partner only. The links found form components, and then only texts of
+   different components are compared. A group of thousands of copies is thus done by one comparison per text.
 
 Any order of the shingles that is the same for all texts gives the same links, so that rarity may be estimated.
 """
@@ -23,6 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from batchflow.llm.shingles import mixed, shingle_set
 #: Words of a shingle, and the least similarity of linked texts in percent.
 SIZE, PERCENT = 4, 85
 #: The most frequent shingles whose frequency is known to all workers: 16 bytes each, whatever the input.
-COMMON = 100_000
+COMMON = 1_000_000
 #: Shingles a worker gathers before it counts them.
 GATHERED = 4_000_000
 #: 64-bit words of parity that every text has at least, and texts of a list or of a search that are compared at once.
@@ -92,11 +93,11 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total])).view(np.int64)[0])
 
 
-def text_sets(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> DataFrame:
+def text_sets(docs: DataFrame, common: Broadcast, size: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_id (equal for equal sets), parity, its short form and prefix of every text."""
-    grams, counts = common
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts = common.value
         for batch in batches:
             sizes, ids, bits, brief, prefixes = [], [], [], [], []
             for text in batch["text"]:
@@ -209,9 +210,11 @@ def searched(pairs: DataFrame, apart: DataFrame, docs: DataFrame, size: int, per
             .repartition("a", "_block").sortWithinPartitions("a", "_block").mapInArrow(search, "a bigint, b bigint"))
 
 
-def possible_pairs(postings: DataFrame, percent: int) -> DataFrame:
+def possible_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFrame:
     """Pairs (a, b) of sets in one list that are in different components and that sizes and brief parity allow.
 
+    With `one_each`, a set is paired with only the first of those before it in its list.
+
     A long list is cut into blocks, and each pair of blocks is compared in one task.
     """
 
@@ -243,8 +246,14 @@ def possible_pairs(postings: DataFrame, percent: int) -> DataFrame:
             a, b = one[close], two[close]
             differing = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
             close = differing * (100 + percent) <= (100 - percent) * (n[a] + n[b])
-            found.append(np.sort([ids[a[close]], ids[b[close]]], axis=0))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            found.append(np.stack([a[close], b[close]]))
+        one, two = np.concatenate(found, axis=1)
+        if one_each:
+            order = np.lexsort((one, two))
+            two, first = np.unique(two[order], return_index=True)
+            one = one[order][first]
+        # The sets of a cell are in order, and so are those of a pair.
+        a, b = np.unique(np.stack([ids[one], ids[two]]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     lists = postings.groupBy("gram").agg(
@@ -255,7 +264,7 @@ def possible_pairs(postings: DataFrame, percent: int) -> DataFrame:
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .select("gram", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"),
                      "set_id", "n", "component", "brief"))
-    return (cells.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high")
+    return (cells.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high", "set_id")
             .mapInArrow(compare, "a bigint, b bigint").distinct())
 
 
@@ -266,15 +275,17 @@ def joined(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFra
     Shorter texts are one shingle; null texts and texts without words have none and are linked with nothing.
     Rows that repeat a doc_id stay; texts without a doc_id are linked with nothing and have no component.
     """
-    sets = saved(text_sets(docs, common_shingles(docs, size), size, percent), "text-sets")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
+    sets = saved(text_sets(docs, common, size, percent), "text-sets")
     named = sets.where("n_shingles > 0 and doc_id is not null")
     apart = saved(named.groupBy("set_id").agg(
         F.min("doc_id").alias("id"), *(F.first(name).alias(name) for name in ("n_shingles", "parity", "brief")))
         .withColumnRenamed("n_shingles", "n"), "apart")
 
     postings = named.select(F.explode("prefix").alias("gram"), "set_id")
-    lists = postings.groupBy("gram").agg(F.min("set_id").alias("first"), F.max("set_id").alias("_last")).where("first < _last")
-    postings = saved(postings.join(saved(lists.drop("_last"), "lists"), "gram").distinct(), "postings")
+    lists = postings.groupBy("gram").agg(F.min("set_id").alias("_first"), F.max("set_id").alias("_last"))
+    lists = saved(lists.where("_first < _last").select("gram"), "lists")
+    postings = saved(postings.join(lists, "gram").distinct(), "postings")
 
     def allowed(pairs: DataFrame) -> DataFrame:
         one, two = (apart.select(F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("parity").alias(f"{x}_bits"))
@@ -282,16 +293,17 @@ def joined(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFra
         return saved(pairs.join(one, "a").join(two, "b").where(
             may_link(F.col("a_n"), F.col("b_n"), F.col("a_bits"), F.col("b_bits"), percent)).select("a", "b"), "allowed")
 
-    stars = postings.where("first < set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = saved(searched(allowed(stars), apart, docs, size, percent), "links")
-
-    known = components(links).withColumnRenamed("node", "set_id")
-    members = saved(apart.join(known, "set_id", "left").select(
-        "set_id", "n", "brief", F.coalesce("component", "set_id").alias("component")), "members")
-    others = possible_pairs(postings.select("gram", "set_id").join(members, "set_id"), percent)
-    more = searched(allowed(others), apart, docs, size, percent)
-
-    known = components(links.union(more)).withColumnRenamed("node", "set_id")
+    known = apart.select(F.col("set_id").alias("node"), F.col("set_id").alias("component"))
+    links = None
+    for one_each in (True, False):
+        members = saved(apart.join(known, apart["set_id"] == known["node"], "left").select(
+            "set_id", "n", "brief", F.coalesce("component", "set_id").alias("component")), "members")
+        pairs = possible_pairs(postings.join(members, "set_id"), percent, one_each)
+        found = saved(searched(allowed(pairs), apart, docs, size, percent), "links")
+        links = links.union(found) if links else found
+        known = components(links)
+
+    known = known.withColumnRenamed("node", "set_id")
     placed = saved(named.join(known, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("_component")), "placed")
     smallest = saved(placed.groupBy("_component").agg(F.min("doc_id").alias("component_id")), "smallest")
