@@ -24,7 +24,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchflow.llm.components import components
@@ -309,3 +309,14 @@ def joined(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFra
     smallest = saved(placed.groupBy("_component").agg(F.min("doc_id").alias("component_id")), "smallest")
     alone = sets.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return placed.join(smallest, "_component").select("doc_id", "n_shingles", "component_id").union(alone)
+
+
+def one_of_each(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
+    """`docs` with one document of each group that links hold together: that with the smallest doc_id.
+
+    Of rows that share a doc_id one stays, whatever their texts. Rows without a doc_id all stay.
+    """
+    kept = joined(docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns)))
+    return named.withColumn("_turn", turn).where("_turn = 1").drop("_turn").union(docs.where("doc_id is null"))

@@ -64,22 +64,24 @@ def measured(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     has_word = lambda line: F.translate(line, SPACES, "") != ""  # a line of white space is no line
-    docs = docs.withColumns({
-        "_words": words(text),
-        "_lines": F.filter(F.split(text, "\n"), has_word),
-        "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-    })
-    count = lambda column, test: F.size(F.filter(column, test)).cast("long")
-    return docs.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
+    count = lambda column, test: F.size(F.filter(column, test))
+    measures = {
+        "word_chars": F.length(F.translate(text, SPACES, "")),
+        "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+        "n_words": F.size("_words"),
+        "n_lines": F.size("_lines"),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": repeated_words(F.col("_words")),
         "n_stop_words": count("_words", lambda w: F.lower(w).isin(STOP_WORDS)),
         "n_ellipsis_lines": count("_lines", lambda line: F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")),
         "n_bullet_lines": count("_lines", lambda line: F.substring(F.ltrim(line), 1, 1).isin("-", "*", "•")),
-    }).drop("_words", "_lines")
+    }
+    # Were the measures plain columns, Spark would put their expressions in place of their names in a later filter
+    # and find the words of a text anew for each of them. It doesn't look into what `inline` makes.
+    row = F.inline(F.array(F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))))
+    return (docs.drop(*measures)
+            .withColumns({"_words": words(text), "_lines": F.filter(F.split(text, "\n"), has_word)})
+            .select(*(F.col(f"`{name}`") for name in docs.columns if name not in measures), row))
 
 
 def within(thresholds=THRESHOLDS) -> Column:

@@ -21,7 +21,11 @@ def tokenizer_file(name: str) -> str:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens; one row per piece with its place and checksum."""
-    docs = read_table(prepare(spark), data_dir, "documents")
+    return packed(read_table(prepare(spark), data_dir, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Pieces of `docs` with their place in sequences of 4096 tokens."""
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), WINDOW, END_ID)
     digests = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digests, WINDOW, key=["doc_id", "start", "ids_crc32"]).select(
