@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchflow.llm.saved import saved
-from batchflow.llm.words import words
+from batchflow.llm.words import SPACES, words
 
 #: Weights of the sources in code-point order, repeating, and the size of the mix as a multiple of all words.
 WEIGHTS, SHARE = (3, 1, 2), 1.5
@@ -131,11 +131,11 @@ def repeated(docs: DataFrame, share: float = SHARE, weights: tuple[int, ...] = W
     The document that a source needs only in part is taken whole if half of it or more is needed. Rows that agree in
     doc_id and source are taken alike; a row without a doc_id is known by its text. Documents without words go.
     """
-    known = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_key"), "*")
-    size = F.coalesce(F.size(words(F.col("text"))), F.lit(0)).cast("long")
-    mix = mixed(known.groupBy(F.col("_key").alias("doc_id"), "source").agg(F.sum(size).alias("size")), share, weights)
+    known = docs.where(F.translate("text", SPACES, "") != "").select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_key"), "*")
+    size = F.sum(F.size(words(F.col("text"))).cast("long"))
+    mix = mixed(known.groupBy(F.col("_key").alias("doc_id"), "source").agg(size.alias("size")), share, weights)
     left = F.col("taken") - F.col("copies") * F.col("size")
-    times = mix.where("size > 0").select(
+    times = mix.select(
         F.col("doc_id").alias("_of"), F.col("source").alias("_from"),
         (F.col("copies") + (2 * left >= F.col("size")).cast("long")).alias("_times")).where("_times > 0")
     here = (F.col("_key") == F.col("_of")) & F.col("source").eqNullSafe(F.col("_from"))
