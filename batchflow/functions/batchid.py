@@ -31,10 +31,10 @@ def batch_parts(year: Column, month: Column, day: Column, hour: Column, load_typ
     temp_date = F.concat(year, F.lit("-"), _pad2(month), F.lit("-"), _pad2(day))
     temp_hour = F.lit(HISTORY_HOUR) if load_type == "hist" else _pad2(hour)
     batch_date = F.when(
-        temp_date.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.to_date(F.try_to_timestamp(temp_date, F.lit("yyyy-MM-dd")))
+        temp_date.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.to_date(F.try_to_timestamp(temp_date, F.lit("yyyy-MM-dd")))
     )
     batch_id = F.when(
-        temp_hour.rlike(r"^\d{2}$"),
+        temp_hour.rlike(r"^\d{2}\z"),
         F.concat(F.date_format(batch_date, "yyyyMMdd"), temp_hour).try_cast("int"),
     )
     return {

@@ -12,20 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date and time layouts of staged text, in priority order (first match wins),
-# each with the regular expression its whole text must match.
+# each with the regular expression its whole text must match (`\z`: a final new line doesn't pass).
 DATE_TIME_LAYOUTS: list[tuple[str, str]] = [
-    ("dd-MM-yyyy HH:mm:ss", r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}$"),
-    ("yyyy-MM-dd'T'HH:mm:ss", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"),
-    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$"),
-    ("yyyy/MM/dd", r"^\d{4}/\d{2}/\d{2}$"),
-    ("MM-dd-yyyy", r"^\d{2}-\d{2}-\d{4}$"),
-    ("yyyy.MM.dd HH:mm:ss", r"^\d{4}\.\d{2}\.\d{2} \d{2}:\d{2}:\d{2}$"),
-    ("yyyy-MM-dd HH:mm:ss.SSS", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"),
+    ("dd-MM-yyyy HH:mm:ss", r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}\z"),
+    ("yyyy-MM-dd'T'HH:mm:ss", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"),
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}\z"),
+    ("yyyy/MM/dd", r"^\d{4}/\d{2}/\d{2}\z"),
+    ("MM-dd-yyyy", r"^\d{2}-\d{2}-\d{4}\z"),
+    ("yyyy.MM.dd HH:mm:ss", r"^\d{4}\.\d{2}\.\d{2} \d{2}:\d{2}:\d{2}\z"),
+    ("yyyy-MM-dd HH:mm:ss.SSS", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"),
 ]
 
-_DECIMAL_TEXT = r"^ *[+-]?\d+(\.\d+)? *$"
-_INTEGER_TEXT = r"^ *[+-]?\d+ *$"
-_FLOAT_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *$"
+_DECIMAL_TEXT = r"^ *[+-]?\d+(\.\d+)? *\z"
+_INTEGER_TEXT = r"^ *[+-]?\d+ *\z"
+_FLOAT_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
 
 def _as_col(c: Column | str) -> Column:

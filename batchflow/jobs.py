@@ -10,6 +10,7 @@ under a fresh run folder inside the session's shared work folder
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import json
 import time
 
@@ -48,6 +49,11 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
+def _new_run_id() -> str:
+    """A run id that no other run has, not even one of the same second; ids sort by time."""
+    return f"{_now():%Y%m%d%H%M%S}_{uuid.uuid4().hex[:8]}"
+
+
 def _typed(spark: SparkSession, data_dir: str, table: str, staged: DataFrame | None = None) -> DataFrame:
     staged = _t(spark, data_dir, table) if staged is None else staged
     return cast_by_mapping(staged, mapping_for(_t(spark, data_dir, "cast_mapping"), SOURCE, table))
@@ -240,7 +246,7 @@ def flag_toggle(spark: SparkSession, data_dir: str, value: str = "DISABLED", set
                                                      F.lit(set_by).alias("set_by"))
     table = AppendTable(spark, S.run_dir(spark, "run_flag"), flags.schema,
                         [f"{data_dir.rstrip('/')}/run_flag.parquet"])
-    table.append(row, _now().strftime("%Y%m%d%H%M%S"))
+    table.append(row, _new_run_id())
     return table.read()
 
 
@@ -393,9 +399,19 @@ def row_rules_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected window rows with reasons (the passing rows go on to the load)."""
-    _, rejected = validate.split_rejects(_flagged_window(_prep(spark), data_dir))
-    return rejected.select("evnt_id", "pol_nbr", "src_batch_id", "reasons")
+    """Window rows split by the row rules: the passing ones are loaded, the others quarantined and returned."""
+    spark = _prep(spark)
+    wh = pipeline.Warehouse(spark, S.run_dir(spark, "reject_split"))
+    run_id = "{}_{}".format(*WINDOW)
+    # The flagged rows are kept, so that both outputs come from one evaluation of the rules.
+    flagged_path = f"{wh.root}/flagged"
+    _flagged_window(spark, data_dir).write.parquet(flagged_path)
+    passing, rejected = validate.split_rejects(spark.read.parquet(flagged_path))
+    loaded = domains.event_rows(passing, _codes(spark, data_dir), _now())
+    wh.load_table("pol_evnt_load").append(loaded, run_id)
+    quarantine = wh.quarantine("pol_evnt_stg")
+    quarantine.append(rejected, run_id)
+    return quarantine.run_rows(run_id).select("evnt_id", "pol_nbr", "src_batch_id", "reasons")
 
 
 def account_number_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -599,9 +615,9 @@ def compact_files(spark: SparkSession, data_dir: str, day: str = "2024-03-05") -
     spark = _prep(spark)
     path = f"{S.run_dir(spark, 'pol_evnt_load_daily')}/table"
     src = _t(spark, data_dir, "pol_evnt_load").withColumn("batch_day", _batch_day())
-    # Several small files per day: rows of a day spread over four writers.
+    # Several small files per day: rows of a day spread over four writers, which a fixed number keeps apart.
     salt = F.pmod(F.xxhash64("evnt_id", "load_ts", "prem_amt"), F.lit(4))
-    src.repartition("batch_day", salt).write.partitionBy("batch_day").mode("overwrite").parquet(path)
+    src.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch_day", salt).write.partitionBy("batch_day").mode("overwrite").parquet(path)
     part = f"batch_day={day}"
     if FileSystem(spark).exists(f"{path}/{part}"):
         layout.compact_partition(spark, path, part)
@@ -766,7 +782,7 @@ def audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = spark.createDataFrame([(s, t, int(i), int(o), "success") for s, t, i, o in steps],
                                   "step string, table_name string, rows_in bigint, rows_out bigint, status string")
     audit = wh.audit()
-    audit.append(frame.withColumn("run_ts", F.lit(run_ts).cast("timestamp")), run_ts.strftime("%Y%m%d%H%M%S"))
+    audit.append(frame.withColumn("run_ts", F.lit(run_ts).cast("timestamp")), _new_run_id())
     return audit.read().drop("run_ts")
 
 
@@ -807,9 +823,10 @@ def stream_ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the landed event file as a stream into the staged table; a second drain adds nothing."""
     spark = _prep(spark)
     root = S.run_dir(spark, "stream_ingest")
+    source, glob = landing.table_source(spark, data_dir, "pol_evnt_landing")
     target = landing.StreamTarget(f"{root}/staged", f"{root}/rejects", f"{root}/_checkpoint")
-    landing.drain(spark, data_dir, target, glob="pol_evnt_landing.parquet")
-    landing.drain(spark, data_dir, target, glob="pol_evnt_landing.parquet")
+    landing.drain(spark, source, target, glob)
+    landing.drain(spark, source, target, glob)
     return landing.read_staged(spark, target)
 
 
@@ -817,10 +834,11 @@ def stream_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged table rebuilt from all landed files with a fresh checkpoint (new output version)."""
     spark = _prep(spark)
     root = S.run_dir(spark, "stream_reload")
+    source, glob = landing.table_source(spark, data_dir, "pol_evnt_landing")
     first = landing.reload_target(root, 1)
-    landing.drain(spark, data_dir, first, glob="pol_evnt_landing.parquet")
+    landing.drain(spark, source, first, glob)
     second = landing.reload_target(root, 2)
-    landing.drain(spark, data_dir, second, glob="pol_evnt_landing.parquet")
+    landing.drain(spark, source, second, glob)
     FileSystem(spark).delete(f"{root}/v000001")
     return landing.read_staged(spark, second)
 

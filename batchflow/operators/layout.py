@@ -44,11 +44,9 @@ def partitioned_writer(df: DataFrame, partition_col: str, files_per_value: int):
 def cluster_table(table: SnapshotTable, df: DataFrame, keys: list[str], files: int) -> str:
     """Rewrite `df` into a new version of `table` laid out by `keys`; keys are recorded with the table.
 
-    If the table's current version already has these keys, nothing is rewritten.
+    Keys may be recorded before the first rows, by creating the table; the rows given are written all the same.
     """
     props = table.properties()
-    if table.exists() and props.get("clustering_keys") == list(keys):
-        return table.current_path()
     path = table.write(df, lambda d: clustered_writer(d, keys, files))
     props["clustering_keys"] = list(keys)
     table.write_properties(props)

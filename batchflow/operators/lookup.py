@@ -58,7 +58,7 @@ def global_rank(df: DataFrame, order: Column, partitions: int | None = None) ->
 
 
 def build_code_table(values: DataFrame, column: str, set_name: str, width: int = 4) -> DataFrame:
-    """Code table from the distinct values of one column: code = rank by code point, zero-padded.
+    """Code table from the distinct values of one column: code = rank by code point, zero-padded to `width`.
 
     Values are trimmed of spaces; null and empty values are skipped. The
     rank is computed with ``global_rank`` so a large value domain is ranked
@@ -70,10 +70,11 @@ def build_code_table(values: DataFrame, column: str, set_name: str, width: int =
         .distinct()
     )
     ranked = global_rank(distinct, F.col("raw_value").cast("binary"))
+    rank = F.col("_rank").cast("string")
     return ranked.select(
         F.lit(set_name).alias("code_set"),
         "raw_value",
-        F.lpad(F.col("_rank").cast("string"), width, "0").alias("code"),
+        F.when(F.length(rank) < width, F.lpad(rank, width, "0")).otherwise(rank).alias("code"),
     )
 
 

@@ -131,7 +131,7 @@ def account_number_problems(policies: DataFrame) -> DataFrame:
     """Policy rows whose trimmed account number is missing or not AC + ten ASCII digits."""
     acct = trim_spaces("cust_acct_nbr")
     problem = F.when(acct.isNull() | (acct == F.lit("")), F.lit("missing")).when(
-        ~acct.rlike(r"^AC[0-9]{10}$"), F.lit("malformed")
+        ~acct.rlike(r"^AC[0-9]{10}\z"), F.lit("malformed")
     )
     return policies.select("pol_nbr", "pol_ver", "src_batch_id", "cust_acct_nbr", problem.alias("problem")).filter(
         F.col("problem").isNotNull()

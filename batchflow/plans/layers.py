@@ -79,6 +79,13 @@ def _balance_enabled(run_flag: DataFrame) -> bool:
     return current_flag(run_flag).first()["bnr_check"] == "Yes"
 
 
+def loaded_rows(table: AppendTable, batch: str, lo: int, hi: int) -> DataFrame:
+    """What the load of `batch` appended: all of it, so that rows from before the window (a policy's older product
+    lines and locations) go on with it. A batch loaded by a run over several batches, or before runs were kept apart,
+    is known by its window only."""
+    return table.run_rows(batch) if batch in table.run_ids() else range_scan(table.read(), lo, hi)
+
+
 def load_to_transform(wh: Warehouse, staged_policies: DataFrame, cast_mapping: DataFrame, code_values: DataFrame,
                       run_flag: DataFrame, source: str, run_ts: dt.datetime) -> LayerResult:
     """One load -> transform run for the oldest loaded, untransformed incremental batch."""
@@ -113,7 +120,7 @@ def load_to_transform(wh: Warehouse, staged_policies: DataFrame, cast_mapping: D
             table = wh.load_table(load_name)
             if not table.run_ids() and not table.base_paths:
                 continue
-            window_rows[load_name] = range_scan(table.read(), lo, hi).dropDuplicates()
+            window_rows[load_name] = loaded_rows(table, batch, lo, hi).dropDuplicates()
         if not window_rows or all(df.limit(1).count() == 0 for df in window_rows.values()):
             result.outcome = "no_data"
         else:

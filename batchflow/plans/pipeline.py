@@ -144,6 +144,7 @@ def stage_to_load(
     names to mapping functions or ``SqlMapping``s (default: ``DOMAINS``).
     """
     spark = wh.spark
+    targets: list[AppendTable] = []
     domain_list = [domain] if isinstance(domain, str) else list(domain)
     hook = on_step or (lambda step: None)
     result = RunResult(load_type=load_type)
@@ -191,6 +192,7 @@ def stage_to_load(
                 target = wh.load_table(table_name)
                 diffs = schema_differences(out.schema, target.schema)
                 gated.append((table_name, out, target, diffs))
+                targets.append(target)
             hook("gate")
             def append(item):
                 table_name, out, target, diffs = item
@@ -212,6 +214,9 @@ def stage_to_load(
             result.outcome = "failure" if failed else "success"
     except Exception:
         log.exception("stage to load run of %s for %s failed", domain_list, ids)
+        # What some outputs have appended already goes too: the batch may be loaded again under another run id.
+        for target in targets:
+            target.retract(result.run_id)
         result.outcome = "failure"
         write_outcome(wh, ids, "stage_to_load", "failure", run_ts)
         raise

@@ -51,9 +51,16 @@ class StreamTarget:
     checkpoint: str
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name pattern under which a stream finds a table, stored as a folder of files or as one file."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return (path, None) if FileSystem(spark).is_dir(path) else (data_dir, f"{name}.parquet")
+
+
 def read_landing_stream(spark: SparkSession, landing_dir: str, glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LANDING_SCHEMA)
+                        max_files_per_trigger: int | None = None, schema: T.StructType = LANDING_SCHEMA) -> DataFrame:
+    """New landed files as a stream; `schema` may name columns that older files lack."""
+    reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -62,9 +69,9 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, glob: str | None
 
 
 def start(spark: SparkSession, landing_dir: str, target: StreamTarget, glob: str | None = None,
-          max_files_per_trigger: int | None = None, load_type: str = "incr"):
+          max_files_per_trigger: int | None = None, load_type: str = "incr", schema: T.StructType = LANDING_SCHEMA):
     """Start the staged and rejects streams (available-now trigger); returns both queries."""
-    stream = read_landing_stream(spark, landing_dir, glob, max_files_per_trigger)
+    stream = read_landing_stream(spark, landing_dir, glob, max_files_per_trigger, schema)
     staged = (
         staged_rows(stream, load_type).writeStream.format("parquet")
         .option("checkpointLocation", f"{target.checkpoint}/staged")
@@ -79,9 +86,9 @@ def start(spark: SparkSession, landing_dir: str, target: StreamTarget, glob: str
 
 
 def drain(spark: SparkSession, landing_dir: str, target: StreamTarget, glob: str | None = None,
-          load_type: str = "incr") -> None:
+          load_type: str = "incr", schema: T.StructType = LANDING_SCHEMA) -> None:
     """Process every landed file not yet in the checkpoint, then stop."""
-    for q in start(spark, landing_dir, target, glob, load_type=load_type):
+    for q in start(spark, landing_dir, target, glob, load_type=load_type, schema=schema):
         q.awaitTermination()
         if q.exception():
             raise q.exception()
