@@ -2,7 +2,8 @@
 
 Every element has a digest of its tags and text. Digests are counted per host, and an element that stands on
 many of a host's pages goes, with all it holds. What a template varies from page to page, such as a menu with a
-link to each next article, gives itself away by its tag, role or class instead.
+link to each next article, gives itself away by its tag, role or class instead. Classes and ids are only hints:
+they never remove an article, or most of a page's text.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -27,14 +29,21 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content isn't markup, and elements that never hold an article's text.
 RAW = frozenset("script style noscript template textarea svg iframe title xmp".split())
-OUTSIDE = frozenset("head nav footer aside form button select menu dialog object audio video canvas".split())
-ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
-#: Words in an element's class or id that tell what it is for.
+OUTSIDE = frozenset("head nav footer aside button select menu dialog object audio video canvas".split())
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
+#: Whole class names and ids that tell what an element is for.
 PURPOSES = frozenset(
-    "nav navigation navbar menu menubar breadcrumb breadcrumbs header masthead footer sidebar aside notice cookie cookies"
-    " consent gdpr ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner popup modal"
-    " newsletter subscribe subscription signup login share sharing social related recommended comment comments disqus"
-    " respond replies pagination pager skip widget toolbar".split())
+    "nav navigation navbar navbar-nav nav-menu nav-links main-nav main-menu main-navigation site-navigation post-navigation menu"
+    " menubar breadcrumb breadcrumbs header site-header page-header masthead footer site-footer page-footer sidebar aside"
+    " widget widget-area toolbar notice cookie cookies cookie-notice cookie-banner cookie-consent consent gdpr ad ads adv advert"
+    " adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner popup modal newsletter"
+    " newsletter-signup subscribe subscription signup login share sharing share-buttons social-share sharedaddy social"
+    " social-links related related-posts related-articles recommended comment comments comments-area comment-list"
+    " comment-respond disqus disqus_thread respond replies pagination pager skip skip-link".split())
+#: Those that an article also uses for parts of its own.
+OWN_PARTS = frozenset("header page-header masthead aside notice menu banner".split())
+#: Elements whose id is the anchor of a heading in the text.
+ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 #: Elements that a page marks as its article; a header inside one has the article's own title.
 MAIN = frozenset(["article", "main"])
 #: An open paragraph, list item or the like ends where one of its kind begins, unless one of these is between.
@@ -47,27 +56,50 @@ ATTRIBUTE = re.compile(r"""(?:^|[\s"'/])(class|id|role|hidden)(?:\s*=\s*("[^"]*"
 
 
 def is_outside(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element holds something other than an article's text, by its tag, role, class or id."""
+    """Whether an element certainly holds something other than an article's text, by its tag or role."""
     if tag in OUTSIDE or tag == "header" and not in_main:
         return True
-    if tag in ("html", "body") or tag in INLINE and not attributes:
+    if tag in ("html", "body") or not attributes:
         return False
-    for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
-        value = value.strip("\"'").lower()
-        if name.lower() == "hidden" or name.lower() == "role" and value in ROLES:
+    return any(name.lower() == "hidden" or name.lower() == "role" and value.strip("\"'").lower() in ROLES
+               for name, value in ATTRIBUTE.findall(attributes))
+
+
+def is_doubtful(tag: str, attributes: str, in_main: bool) -> bool:
+    """Whether an element's class or id, or being a form, hints that it holds something other than an article's text."""
+    if tag == "form":
+        return True
+    if tag in ("html", "body") or tag in MAIN or not attributes:
+        return False
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "role" and value == "form":
             return True
-        if name.lower() in ("class", "id"):
-            purposes = PURPOSES.intersection(re.split(r"[^a-z]+", value))
-            if purposes and not (in_main and purposes == {"header"}):
+        if name == "class" or name == "id" and not in_main and tag not in ANCHORS:
+            purposes = PURPOSES.intersection(value.split())
+            if purposes - OWN_PARTS if in_main else purposes:
                 return True
     return False
 
 
+def _without_doubtful(found: list[str], doubtful: list[range]) -> list[str]:
+    """`found` without the blocks of doubtful elements, unless those are most of the text."""
+    half = sum(map(len, found)) / 2
+    dropped: set[int] = set()
+    for places in doubtful:
+        if sum(len(found[i]) for i in places) <= half:
+            dropped.update(places)
+    if sum(len(found[i]) for i in dropped) > half:
+        return found
+    return [text for i, text in enumerate(found) if i not in dropped]
+
+
 class _Element:
-    __slots__ = ("tag", "first", "outside", "main", "parts")
+    __slots__ = ("tag", "first", "outside", "main", "doubtful", "parts")
 
-    def __init__(self, tag: str, first: int, outside: bool, main: bool):
-        self.tag, self.first, self.outside, self.main, self.parts = tag, first, outside, main, [tag.encode()]
+    def __init__(self, tag: str, first: int, outside: bool, main: bool, doubtful: bool):
+        self.tag, self.first, self.outside, self.main, self.doubtful = tag, first, outside, main, doubtful
+        self.parts = [tag.encode()]
 
 
 def blocks(html: str, template: Collection[int] = ()) -> tuple[list[str], set[int]]:
@@ -76,8 +108,9 @@ def blocks(html: str, template: Collection[int] = ()) -> tuple[list[str], set[in
     Elements in `template` are left out. Where a page marks an article, only its text counts.
     """
     found: list[tuple[str, bool]] = []
+    doubtful: list[tuple[int, int]] = []
     digests: set[int] = set()
-    stack = [_Element("", 0, False, False)]
+    stack = [_Element("", 0, False, False, False)]
     run: list[str] = []
 
     def flush() -> None:
@@ -99,6 +132,10 @@ def blocks(html: str, template: Collection[int] = ()) -> tuple[list[str], set[in
             digests.add(digest)
             if digest in template:
                 del found[element.first :]
+                while doubtful and doubtful[-1][1] > element.first:
+                    doubtful.pop()
+        if element.doubtful and len(found) > element.first:
+            doubtful.append((element.first, len(found)))
 
     at = 0
     while token := TOKEN.search(html, at):
@@ -125,8 +162,9 @@ def blocks(html: str, template: Collection[int] = ()) -> tuple[list[str], set[in
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        outside = is_outside(tag, attributes, stack[-1].main)
-        if tag in INLINE and not (outside and tag not in VOID):
+        in_main = stack[-1].main
+        outside, hinted = is_outside(tag, attributes, in_main), is_doubtful(tag, attributes, in_main)
+        if tag in INLINE and not ((outside or hinted) and tag not in VOID):
             if tag in ("br", "td", "th"):
                 run.append(" ")
             continue
@@ -143,13 +181,21 @@ def blocks(html: str, template: Collection[int] = ()) -> tuple[list[str], set[in
             if stack[depth].tag in SCOPES:
                 break
         parent = stack[-1]
-        stack.append(_Element(tag, len(found), parent.outside or outside, parent.main or tag in MAIN or 'role="main"' in attributes))
+        main = tag in MAIN or 'role="main"' in attributes
+        if main:  # what holds an article isn't beside it
+            for element in stack:
+                element.doubtful = False
+        stack.append(_Element(tag, len(found), parent.outside or outside, parent.main or main, hinted and not main))
     run.append(html[at:])
     while len(stack) > 1:
         close()
     flush()
-    marked = any(main for _, main in found)
-    return [text for text, main in found if main or not marked], digests
+    if any(main for _, main in found):
+        # An article's blocks are numbered anew, without those beside it.
+        number = [0, *accumulate(main for _, main in found)]
+        doubtful = [(number[first], number[end]) for first, end in doubtful]
+        found = [block for block in found if block[1]]
+    return _without_doubtful([text for text, _ in found], [range(*places) for places in doubtful]), digests
 
 
 def templates(pages: DataFrame) -> DataFrame:

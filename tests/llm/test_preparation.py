@@ -135,3 +135,18 @@ def test_page_text_without_template_and_markup(spark):
     found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"No {i}\n\nText & more of page {i}.\n\nSecond {i * 7}" for i in range(12)} | {90: "", 91: ""}
     assert blocks("<p>a<br>b</p>")[0] == ["a b"]
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<article class="post category-social tag-sharing"><p>Body</article>', ["Body"]),
+    ('<article class="social"><p>Body</article>', ["Body"]),
+    ('<main><section id="related-work"><h2 id="comments">On menus</h2><p>Body</section></main>', ["On menus", "Body"]),
+    ('<div class="has-sidebar sidebar"><div class="share">Tell all</div><article>Body</article></div>', ["Body"]),
+    ('<form id="aspnetForm"><div class="menu">Home</div><p>The body of this page</form>', ["The body of this page"]),
+    ('<div class="comment">First of two</div><div class="comment">Other of two</div>', ["First of two", "Other of two"]),
+    ('<p>The body of this page</p><form>Search</form><div class="sidebar wide">Links</div>', ["The body of this page"]),
+    ('<article><div class="widget">Body</div></article><p>Much other text beside the article</p>', ["Body"]),
+    ('<article><p>The body of this page</p><div class="related">Others</div></article>', ["The body of this page"]),
+])
+def test_class_names_never_remove_the_article(html, text):
+    assert blocks(f"<html><body>{html}</body></html>")[0] == text
