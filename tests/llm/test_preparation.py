@@ -52,6 +52,20 @@ def test_licences_are_found_in_other_spelling(spark):
     assert {(r.doc_id, r.license, r.unit) for r in found} == {(2, "X-1", "document")}
 
 
+def test_full_licence_texts_are_found_alone_and_above_code(spark):
+    text = lambda name: (licenses.TEXTS / f"{name}.txt").read_text(encoding="utf-8")
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"]
+    mit = text("MIT").replace("<year> <copyright holders>", "2020 Some One")
+    source = "/*\n" + "".join(f" * {line}\n" for line in mit.splitlines()) + " */\n\nint main() { return 0; }\n"
+    terms = text("Apache-2.0").partition("END OF TERMS")[0] + "\n\nAnd more."
+    broken = mit.replace("The above", "Some words between.\n\nThe above") + "\n\nint x;"
+    docs = documents(spark, [*map(text, names), source, source + "\n" + source, terms, broken])
+    found = {(r.doc_id, r.license, r.unit): r.n_units for r in licenses.scanned(docs, licenses.known_licenses(spark)).collect()}
+    assert all(found[i, name, "document"] == 1 for i, name in enumerate(names))
+    assert found[6, "MIT", "passage"] == 1 and found[7, "MIT", "passage"] == 2 and found[8, "Apache-2.0", "passage"] == 1
+    assert not any(doc_id == 9 for doc_id, _, _ in found)
+
+
 def test_languages_by_rank_order(spark):
     rng = random.Random(2)
     write = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(60))
