@@ -1,7 +1,7 @@
 """Main text of web pages: elements that many pages of a site repeat are removed as its template.
 
-Every element has a digest of its tags and text. Digests are counted per host, and an element that stands on
-many of a host's pages goes, with all it holds. What a template varies from page to page, such as a menu with a
+Every element has a digest of its tags and text. Digests are counted per host and per section of it, such as a
+language's pages, and an element that stands on many pages of either goes, with all it holds. What a template varies from page to page, such as a menu with a
 link to each next article, gives itself away by its tag, role or class instead. Classes and ids are only hints:
 they never remove an article, or most of a page's text.
 """
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from batchflow.llm.saved import saved
 
-#: An element is part of a host's template if it stands on so many of its pages, and on this share of them.
+#: An element is part of a template if it stands on so many pages of a host or section, and on this share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.5
+#: A url's scheme, user, host and port, then up to two leading folders of its path: the page's section.
+SECTION = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]+)(?::[^/?#]*)?((?:/[^/?#]+(?=/+[^/?#])){0,2})"
 #: Elements that don't begin a new block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small"
@@ -198,33 +200,45 @@ def blocks(html: str, template: Collection[int] = ()) -> tuple[list[str], set[in
     return _without_doubtful([text for text, _ in found], [range(*places) for places in doubtful]), digests
 
 
+def scopes(section: str | None) -> list[str]:
+    """A section with all that it lies in, the host first."""
+    names = (section or "").split("/")
+    return ["/".join(names[:n]) for n in range(1, len(names) + 1)]
+
+
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, template): digests of the elements that make up each host's template.
+    """(section, template): digests of the elements that make up the template of each section and its host.
 
     Pages of one text count once, so that an article published under many addresses isn't taken for a template.
-    A template has at most as many elements as `1 / LEAST_SHARE` of the host's average pages.
+    A host or section adds at most as many elements as `1 / LEAST_SHARE` of its average pages.
     """
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, pages_, found = [], [], []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"]):
+            scopes_, pages_, found = [], [], []
+            for section, html in zip(batch["section"].to_pylist(), batch["html"]):
                 text, digests = blocks(html.as_py() or "")
                 page = xxhash.xxh3_64_intdigest("\n".join(text).encode("utf-8", "replace")) - (1 << 63)
                 digests.add(0)  # stands for the page itself
-                hosts += [host] * len(digests)
-                pages_ += [page] * len(digests)
-                found += digests
+                for scope in scopes(section):
+                    scopes_ += [scope] * len(digests)
+                    pages_ += [page] * len(digests)
+                    found += digests
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(pages_, pa.int64()), pa.array(found, pa.int64())],
-                names=["host", "page", "element"])
+                [pa.array(scopes_, pa.string()), pa.array(pages_, pa.int64()), pa.array(found, pa.int64())],
+                names=["scope", "page", "element"])
 
+    pages = pages.where("section is not null")
     counts = saved(
-        pages.where("host is not null").select("host", "html").mapInArrow(elements, "host string, page bigint, element bigint")
-        .distinct().groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES), "elements")
-    hosts = counts.where("element = 0").select("host", F.col("n").alias("pages"))
-    return counts.where("element <> 0").join(hosts, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).groupBy(
-        "host").agg(F.collect_list("element").alias("template"))
+        pages.select("section", "html").mapInArrow(elements, "scope string, page bigint, element bigint")
+        .distinct().groupBy("scope", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES), "elements")
+    sizes = counts.where("element = 0").select("scope", F.col("n").alias("pages"))
+    own = counts.where("element <> 0").join(sizes, "scope").where(F.col("n") >= LEAST_SHARE * F.col("pages")).groupBy(
+        "scope").agg(F.collect_list("element").alias("own"))
+    names = F.split("section", "/")
+    within = F.transform(F.sequence(F.lit(1), F.size(names)), lambda n: F.array_join(F.slice(names, 1, n), "/"))
+    return (pages.select("section").distinct().withColumn("scope", F.explode(within)).join(own, "scope")
+            .groupBy("section").agg(F.array_distinct(F.flatten(F.collect_list("own"))).alias("template")))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -233,18 +247,18 @@ def main_texts(pages: DataFrame) -> DataFrame:
     White space within a block is one space, and character references are decoded. A page without html or without
     main text has an empty text. Pages without a host in their url have no template. Repeated rows stay.
     """
-    host = F.nullif(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]+)", 1), F.lit(""))
-    pages = pages.drop("host", "template", "text").withColumn("host", host)
-    known = saved(templates(pages), "templates").withColumnRenamed("host", "_host")
-    others = [name for name in pages.columns if name not in ("html", "host")]
+    host = F.nullif(F.lower(F.regexp_extract("url", SECTION, 1)), F.lit(""))
+    pages = pages.drop("_section", "_template", "text").withColumn("_section", F.concat(host, F.regexp_extract("url", SECTION, 2)))
+    known = saved(templates(pages.select(F.col("_section").alias("section"), "html")), "templates").toDF("_of", "_template")
+    others = [name for name in pages.columns if name not in ("html", "_section")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = ["\n\n".join(blocks(html.as_py() or "", frozenset(template.as_py() or ()))[0])
-                     for html, template in zip(batch["html"], batch["template"])]
+                     for html, template in zip(batch["html"], batch["_template"])]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[name] for name in others), pa.array(texts, pa.string())], names=[*others, "text"])
 
     kinds = ", ".join(f"`{name}` {pages.schema[name].dataType.simpleString()}" for name in others)
-    return (pages.join(known, pages["host"] == known["_host"], "left").select(*others, "html", "template")
+    return (pages.join(known, pages["_section"] == known["_of"], "left").select(*others, "html", "_template")
             .mapInArrow(extract, f"{kinds}, text string"))

@@ -151,6 +151,17 @@ def test_page_text_without_template_and_markup(spark):
     assert blocks("<p>a<br>b</p>")[0] == ["a b"]
 
 
+def test_template_of_one_section_of_a_large_host(spark):
+    # Made-up pages of one site in four languages.
+    page = lambda lang, i: f"<body><p>Same everywhere</p><div>Notice in {lang}</div><p>Text {i} in {lang}</p></body>"
+    rows = [(f"http://A.example:80/{lang}/{i}/?q=/x/y", page(lang, i), lang) for lang in ("en", "fr", "de", "es") for i in range(8)]
+    rows += [("http://a.example/about", page("la", 1), "la")]
+    found = main_texts(spark.createDataFrame(rows, "url string, html string, section string"))
+    assert found.columns == ["url", "section", "text"]
+    assert {r.url: r.text for r in found.collect()} == {
+        url: f"Text {url.split('/')[4]} in {lang}" if lang != "la" else "Notice in la\n\nText 1 in la" for url, _, lang in rows}
+
+
 @pytest.mark.parametrize("html, text", [
     ('<article class="post category-social tag-sharing"><p>Body</article>', ["Body"]),
     ('<article class="social"><p>Body</article>', ["Body"]),
