@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchflow.llm import html_text, language_id, licenses, mixing, ngram_join, packing, quality, token_counts, warc
+from batchflow.llm.saved import saved
 from batchflow.llm.words import words
 from batchflow.session import prepare, read_table, run_dir
 
@@ -21,15 +22,25 @@ def tokenizer_file(name: str) -> str:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens; one row per piece with its place and checksum."""
-    return packed(read_table(prepare(spark), data_dir, "documents"))
+    return placed(token_pieces(read_table(prepare(spark), data_dir, "documents")).drop("token_ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Pieces of `docs` with their place in sequences of 4096 tokens."""
+    """Pieces of `docs` with their token ids and their place in sequences of 4096 tokens."""
+    # The ids join their places at the end, so that they are dealt out only once.
+    pieces = saved(token_pieces(docs).withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
+    return placed(pieces.drop("token_ids")).join(pieces.select("_piece", "token_ids"), "_piece").select(
+        "doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset")
+
+
+def token_pieces(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), WINDOW, END_ID)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(digests, WINDOW, key=["doc_id", "start", "ids_crc32"]).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def placed(pieces: DataFrame) -> DataFrame:
+    return packing.pack(pieces, WINDOW, key=["doc_id", "start", "ids_crc32"])
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

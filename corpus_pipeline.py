@@ -1,7 +1,7 @@
 """From raw documents to training sequences: filter, keep one of near copies, mix the sources, pack.
 
 Every stage takes (spark, docs, data_dir), works on all documents that the stage before it left, and returns them
-with the same columns; the last returns the place of every piece of text in a training sequence. `run` writes what
+with the same columns; the last returns the token ids of every piece of text and its place in a training sequence. `run` writes what
 a stage returns as Parquet to the session's shared work folder and gives the next stage the stored table, so that a
 lost executor never costs more than the stage at hand.
 """
@@ -44,7 +44,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of the documents in a training sequence."""
+    """The token ids of every piece of the documents, with its place in a training sequence."""
     return queries.packed(docs)
 
 
