@@ -21,7 +21,7 @@ WEIGHTS, SHARE = (3, 1, 2), 1.5
 MOST = 2.0
 #: Newton steps at most, and the relative error at which a source counts as solved.
 STEPS, PRECISION = 60, 1e-9
-#: Ranges of the rounding order whose sizes are added up apart, so that no task orders a whole source.
+#: Ranges of each half of the rounding order whose sizes are added up apart, so that no task orders a whole source.
 RANGES = 4096
 
 
@@ -82,6 +82,18 @@ def solved_multipliers(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select("source", "source_size", "target", "multiplier")
 
 
+def _places(rate: Column) -> tuple[Column, Column]:
+    """A document's place in the order in which a source takes one more copy, and the range of that place.
+
+    Ordered by draw over chance, a document is among those taken with about its chance, as the need runs out near 1.
+    Documents from 2 up, and after them those without a chance, follow by their draw alone, which spreads them evenly.
+    """
+    chance = F.greatest(rate - F.floor(rate + 1e-6), F.lit(0.0))
+    draw = (F.xxhash64("doc_id", F.lit("mix")) / F.lit(2.0**64)) + 0.5
+    turn = F.when(chance > 0, F.when(draw / chance < 2, draw / chance).otherwise(draw + 2)).otherwise(draw + 3)
+    return turn, F.floor(turn * (RANGES // 2)).cast("int")
+
+
 def mixed(docs: DataFrame, share: float = SHARE, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """How many words the mix takes of each document (doc_id, source, size and, if given, its `prior` rate).
 
@@ -97,28 +109,29 @@ def mixed(docs: DataFrame, share: float = SHARE, weights: tuple[int, ...] = WEIG
     solved = solved_multipliers(docs, source_targets(docs, share, weights)).withColumnRenamed("source", "_source")
     rates = docs.join(solved, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
         "rate", _rate(F.col("multiplier")))
-    sure = F.floor(F.col("rate") + 1e-6)
-    chance = F.greatest(F.col("rate") - sure, F.lit(0.0))
-    draw = (F.xxhash64("doc_id", F.lit("mix")) / F.lit(2.0**64)) + 0.5
-    # Ordered by draw over chance, a document is among those taken once more with about its chance.
-    turn = F.when(chance > 0, draw / chance).otherwise(F.lit(1e9))
-    rates = rates.withColumn("_sure", sure.cast("long")).withColumn("_turn", turn).withColumn(
-        "_range", F.least(F.floor(F.col("_turn") * (RANGES // 2)), F.lit(RANGES)).cast("int"))
+    turn, range_ = _places(F.col("rate"))
+    rates = rates.withColumn("_sure", F.floor(F.col("rate") + 1e-6).cast("long")).withColumn("_turn", turn).withColumn(
+        "_range", range_)
 
     by_range = rates.groupBy("_source", "target", "_range").agg(
         F.sum("size").alias("_words"), F.sum(F.col("_sure") * F.col("size")).alias("_sure_words"))
     source = Window.partitionBy("_source")
     earlier = source.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    needs = by_range.select(
-        F.col("_source").alias("_s"), F.col("_range").alias("_r"),
-        (F.round("target").cast("long") - F.sum("_sure_words").over(source)
-         - F.coalesce(F.sum("_words").over(earlier), F.lit(0))).alias("_needed"))
-    within = Window.partitionBy("_source", "_range").orderBy("_turn", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, -1)
-    left = F.col("_needed") - F.coalesce(F.col("_before"), F.lit(0))
-    extra = F.when(F.col("_sure") < MOST, F.greatest(F.lit(0), F.least("size", left))).otherwise(0)
-    return (rates.withColumn("_before", F.sum("size").over(within))
-            .join(needs, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_range") == F.col("_r")))
+    need = F.round("target").cast("long") - F.sum("_sure_words").over(source)
+    # The one range of each source in which its need runs out; a source without one takes all its ranges.
+    last = saved(by_range.select(
+        F.col("_source").alias("_s"), F.col("_range").alias("_last"), "_words",
+        (F.greatest(need, F.lit(0)) - F.coalesce(F.sum("_words").over(earlier), F.lit(0))).alias("_needed"),
+    ).where((F.col("_needed") >= 0) & (F.col("_needed") < F.col("_words"))).drop("_words"), "mix-last")
+    rates = rates.join(last, F.col("_source").eqNullSafe(F.col("_s")), "left")
+    # Only that range is put in order. The ranges before it are taken whole, those after it not at all.
+    within = Window.partitionBy("_source").orderBy("_turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    here = F.coalesce(F.col("_range") == F.col("_last"), F.lit(False))
+    ordered = rates.where(here).withColumn("_left", F.col("_needed") - F.coalesce(F.sum("size").over(within), F.lit(0)))
+    others = rates.where(~here).withColumn(
+        "_left", F.when(F.col("_range") > F.col("_last"), F.lit(0)).otherwise(F.col("size")).cast("long"))
+    extra = F.when(F.col("_sure") < MOST, F.greatest(F.lit(0), F.least("size", "_left"))).otherwise(0)
+    return (ordered.union(others)
             .withColumn("_extra", extra)
             .withColumn("copies", F.col("_sure") + ((F.col("_extra") == F.col("size")) & (F.col("size") > 0)).cast("long"))
             .withColumn("taken", F.col("_sure") * F.col("size") + F.col("_extra"))

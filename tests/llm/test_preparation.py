@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from batchflow.llm import language_id, licenses, mixing, packing, quality, token_counts
 from batchflow.llm.html_text import blocks, main_texts
@@ -109,6 +110,12 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_no_range_of_the_mix_holds_much_of_a_source(spark):
+    for rate in (0.001, 0.1, 1.0, 1.5, 2.0):
+        placed = spark.range(20_000).toDF("doc_id").select(mixing._places(F.lit(rate))[1].alias("range"))
+        assert placed.groupBy("range").count().agg(F.max("count")).first()[0] < 100
+
+
 def test_repeated_documents_follow_the_mix(spark):
     rows = [(i, "ab"[i % 2], "word " * 10) for i in range(100)] + [(None, None, "x y"), (7, "b", None), (8, "a", "")]
     found = mixing.repeated(spark.createDataFrame(rows, "doc_id long, source string, text string"))
