@@ -138,19 +138,30 @@ def mixed(docs: DataFrame, share: float = SHARE, weights: tuple[int, ...] = WEIG
             .select(*docs.columns, "source_size", "target", "rate", "copies", "taken"))
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """The first `n` words of a text with the white space between them."""
+    spaced = F.split(F.regexp_replace(text, rf"^[{SPACES}]+", ""), rf"(?<=[{SPACES}])(?=[^{SPACES}])")
+    return F.array_join(F.slice(spaced, F.lit(1), n.cast("int")), "")
+
+
 def repeated(docs: DataFrame, share: float = SHARE, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """`docs` (doc_id, source, text and any others) with every row as often as the mix takes it, in whole copies.
+    """`docs` (doc_id, source, text and any others) with every row as often as the mix takes it.
 
-    The document that a source needs only in part is taken whole if half of it or more is needed. Rows that agree in
-    doc_id and source are taken alike; a row without a doc_id is known by its text. Documents without words go.
+    Of the document that a source needs only in part, one more copy has only the first words, as many as are needed.
+    Rows that agree in doc_id and source are taken alike, such a part in proportion to their words; a row without a
+    doc_id is known by its text. Documents without words go.
     """
     known = docs.where(F.translate("text", SPACES, "") != "").select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_key"), "*")
-    size = F.sum(F.size(words(F.col("text"))).cast("long"))
-    mix = mixed(known.groupBy(F.col("_key").alias("doc_id"), "source").agg(size.alias("size")), share, weights)
-    left = F.col("taken") - F.col("copies") * F.col("size")
+    size = F.size(words(F.col("text"))).cast("long")
+    mix = mixed(known.groupBy(F.col("_key").alias("doc_id"), "source").agg(F.sum(size).alias("size")), share, weights)
     times = mix.select(
-        F.col("doc_id").alias("_of"), F.col("source").alias("_from"),
-        (F.col("copies") + (2 * left >= F.col("size")).cast("long")).alias("_times")).where("_times > 0")
+        F.col("doc_id").alias("_of"), F.col("source").alias("_from"), F.col("copies").alias("_times"),
+        F.col("size").alias("_size"), (F.col("taken") - F.col("copies") * F.col("size")).alias("_rest")).where("taken > 0")
     here = (F.col("_key") == F.col("_of")) & F.col("source").eqNullSafe(F.col("_from"))
-    return (known.join(times, here).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*(known[name] for name in docs.columns)))
+    part = F.when(F.col("_rest") > 0, F.floor(F.col("_rest") * size / F.col("_size"))).otherwise(0)
+    # Copy 0 is the part.
+    first = F.when(F.col("_part") > 0, F.lit(0)).otherwise(F.lit(1)).cast("long")
+    text = F.when(F.col("_copy") == 0, first_words(known["text"], F.col("_part"))).otherwise(known["text"]).alias("text")
+    return (known.join(times, here).withColumn("_part", part).where("_times > 0 or _part > 0")
+            .withColumn("_copy", F.explode(F.sequence(first, F.col("_times"))))
+            .select(*(text if name == "text" else known[name] for name in docs.columns)))

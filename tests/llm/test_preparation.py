@@ -124,6 +124,14 @@ def test_repeated_documents_follow_the_mix(spark):
     assert max(copies.values()) <= 2 and len(copies) > 50
 
 
+def test_repeated_documents_meet_the_target_of_one_long_document(spark):
+    long = " " + "".join(f"w{i}\n" for i in range(1000))
+    docs = spark.createDataFrame([(1, "a", long), (2, "b", "x " * 10)], "doc_id long, source string, text string")
+    found = sorted((r.text for r in mixing.repeated(docs).collect() if r.source == "a"), key=len)
+    assert [len(text.split()) for text in found] == [495, 1000]
+    assert found[1] == long and long[1:].startswith(found[0])
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(WORDS)
