@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import html_text, language_id, licenses, mixing, ngram_join, packing, quality, token_counts, warc
+from batchflow.llm import (
+    fill_in_middle, html_text, language_id, licenses, mixing, ngram_join, packing, quality, sharding, token_counts, warc)
 from batchflow.llm.saved import saved
 from batchflow.llm.words import words
 from batchflow.session import prepare, read_table, run_dir
@@ -83,6 +84,18 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.joined(read_table(prepare(spark), data_dir, "documents"))
 
 
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document arranged for fill-in-the-middle training, and of the text rebuilt from it."""
+    return fill_in_middle.digests(read_table(prepare(spark), data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of eight, its slot there, and its shard if there were nine."""
+    docs = read_table(prepare(spark), data_dir, "documents")
+    return sharding.sharded(docs, sharding.even_tree(8), sharding.even_tree(9)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(prepare(spark), data_dir, "pages").select("page_id", "url", "html")
