@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchflow.llm.tokenizing import MEMO_WORDS, text_encoder
+from batchflow.llm.tokenizing import text_encoder
 
+#: Words whose counts one Python worker remembers before it starts afresh (about 100 MB).
+MEMO_WORDS = 1_000_000
 #: How sentencepiece writes a space.
 SPACE_MARK = "▁"
 #: A space that begins a new word: the others of a run belong to the word that follows.

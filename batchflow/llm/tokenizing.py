@@ -5,8 +5,8 @@ from __future__ import annotations
 from array import array
 from functools import lru_cache
 
-#: Words one Python worker remembers before it starts afresh (about 200 MB).
-MEMO_WORDS = 1_000_000
+#: Words one Python worker remembers before it forgets those it hasn't met for as many others (about 250 bytes each).
+MEMO_WORDS = 150_000
 #: Letters below this code point have one form only, whatever Unicode normalisation a tokenizer applies.
 SIMPLE_LETTERS = "ɐ"
 
@@ -30,11 +30,13 @@ class WordMemo(dict):
     Only for tokenizers that drop white space: their tokens never span two words, so the ids of a text are
     those of its words in a row. A word of plain lower-case letters goes straight to the merge model, a word
     with a final comma or stop is put together from its parts, and all else takes the whole tokenizer.
+    What an `older` memo knows isn't encoded again.
     """
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, older: dict[str, bytes] | None = None):
         self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
         self.symbols = ByteSymbols()
+        self.older = older or {}
 
     def whole(self, word: str) -> bytes:
         return array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
@@ -43,10 +45,13 @@ class WordMemo(dict):
         return array("I", [token.id for token in self.merge(word.translate(self.symbols))]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and max(word) < SIMPLE_LETTERS:
+        ids = self.older.get(word)
+        if ids is not None:
+            pass
+        elif word.isalpha() and max(word) < SIMPLE_LETTERS:
             lower = word.lower()
             ids = self.merged(word) if lower == word else self[lower]
-        elif word[-1:] in (",", ".") and word[:-1].isalpha():
+        elif word[-1:] in (",", ".") and word[:-1].isalpha() and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = self.whole(word)
@@ -73,7 +78,8 @@ class TextEncoder:
         if not self.by_word:
             return self.memo.whole(text)
         if len(self.memo) > MEMO_WORDS:
-            self.memo = WordMemo(self.tokenizer)
+            self.memo.older = {}
+            self.memo = WordMemo(self.tokenizer, self.memo)
         return self._words(text)
 
 
