@@ -3,7 +3,7 @@
 Every element has a digest of its tags and text. Digests are counted per host and per section of it, such as a
 language's pages, and an element that stands on many pages of either goes, with all it holds. What a template varies from page to page, such as a menu with a
 link to each next article, gives itself away by its tag, role or class instead. Classes and ids are only hints:
-they never remove an article, or most of a page's text.
+they never remove the page's article, nor all of its text.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ PURPOSES = frozenset(
     " newsletter-signup subscribe subscription signup login share sharing share-buttons social-share sharedaddy social"
     " social-links related related-posts related-articles recommended comment comments comments-area comment-list"
     " comment-respond disqus disqus_thread respond replies pagination pager skip skip-link".split())
+#: Those of readers' comments, which many pages mark as articles as well.
+COMMENTS = frozenset(
+    "comment comments comments-area comment-list comment-respond disqus disqus_thread respond replies".split())
 #: Those that an article also uses for parts of its own.
 OWN_PARTS = frozenset("header page-header masthead aside notice menu banner".split())
 #: Elements whose id is the anchor of a heading in the text.
@@ -67,40 +70,40 @@ def is_outside(tag: str, attributes: str, in_main: bool) -> bool:
                for name, value in ATTRIBUTE.findall(attributes))
 
 
-def is_doubtful(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element's class or id, or being a form, hints that it holds something other than an article's text."""
-    if tag == "form":
-        return True
-    if tag in ("html", "body") or tag in MAIN or not attributes:
-        return False
+def hints(tag: str, attributes: str, in_main: bool) -> frozenset[str]:
+    """What in an element's class or id, or its being a form, suggests that it holds something other than an article's text."""
+    found = frozenset(["form"] if tag == "form" else [])
+    if tag in ("html", "body") or not attributes:
+        return found
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "role" and value == "form":
-            return True
+            found |= {value}
         if name == "class" or name == "id" and not in_main and tag not in ANCHORS:
             purposes = PURPOSES.intersection(value.split())
-            if purposes - OWN_PARTS if in_main else purposes:
-                return True
-    return False
+            found |= purposes - OWN_PARTS if in_main else purposes
+    return found & COMMENTS if tag in MAIN else found
 
 
 def _without_doubtful(found: list[str], doubtful: list[range]) -> list[str]:
-    """`found` without the blocks of doubtful elements, unless those are most of the text."""
-    half = sum(map(len, found)) / 2
-    dropped: set[int] = set()
-    for places in doubtful:
-        if sum(len(found[i]) for i in places) <= half:
-            dropped.update(places)
-    if sum(len(found[i]) for i in dropped) > half:
-        return found
-    return [text for i, text in enumerate(found) if i not in dropped]
+    """`found` without the blocks of doubtful elements. Where these hold all blocks, only what is doubtful within them goes."""
+    while doubtful:
+        outer, inner, end = [], [], 0
+        for places in sorted(doubtful, key=lambda places: (places.start, -places.stop)):
+            (outer if places.start >= end else inner).append(places)
+            end = max(end, places.stop)
+        dropped = {i for places in outer for i in places}
+        if len(dropped) < len(found):
+            return [text for i, text in enumerate(found) if i not in dropped]
+        doubtful = inner
+    return found
 
 
 class _Element:
-    __slots__ = ("tag", "first", "outside", "main", "doubtful", "parts")
+    __slots__ = ("tag", "first", "outside", "main", "doubtful", "comment", "parts")
 
-    def __init__(self, tag: str, first: int, outside: bool, main: bool, doubtful: bool):
-        self.tag, self.first, self.outside, self.main, self.doubtful = tag, first, outside, main, doubtful
+    def __init__(self, tag: str, first: int, outside: bool, main: bool, doubtful: bool, comment: bool):
+        self.tag, self.first, self.outside, self.main, self.doubtful, self.comment = tag, first, outside, main, doubtful, comment
         self.parts = [tag.encode()]
 
 
@@ -112,7 +115,7 @@ def blocks(html: str, template: Collection[int] = ()) -> tuple[list[str], set[in
     found: list[tuple[str, bool]] = []
     doubtful: list[tuple[int, int]] = []
     digests: set[int] = set()
-    stack = [_Element("", 0, False, False, False)]
+    stack = [_Element("", 0, False, False, False, False)]
     run: list[str] = []
 
     def flush() -> None:
@@ -165,7 +168,7 @@ def blocks(html: str, template: Collection[int] = ()) -> tuple[list[str], set[in
             at = end.end() if end else len(html)
             continue
         in_main = stack[-1].main
-        outside, hinted = is_outside(tag, attributes, in_main), is_doubtful(tag, attributes, in_main)
+        outside, hinted = is_outside(tag, attributes, in_main), hints(tag, attributes, in_main)
         if tag in INLINE and not ((outside or hinted) and tag not in VOID):
             if tag in ("br", "td", "th"):
                 run.append(" ")
@@ -183,11 +186,13 @@ def blocks(html: str, template: Collection[int] = ()) -> tuple[list[str], set[in
             if stack[depth].tag in SCOPES:
                 break
         parent = stack[-1]
-        main = tag in MAIN or 'role="main"' in attributes
-        if main:  # what holds an article isn't beside it
+        comment = parent.comment or bool(hinted & COMMENTS)
+        main = (tag in MAIN or 'role="main"' in attributes) and not comment
+        if main or tag == "h1":  # what holds an article isn't beside it, nor is a form around a whole page with its title
             for element in stack:
-                element.doubtful = False
-        stack.append(_Element(tag, len(found), parent.outside or outside, parent.main or main, hinted and not main))
+                element.doubtful = element.doubtful and not main and element.tag != "form"
+        stack.append(_Element(
+            tag, len(found), parent.outside or outside, parent.main or main, bool(hinted) and not main, comment))
     run.append(html[at:])
     while len(stack) > 1:
         close()
