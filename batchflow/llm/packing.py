@@ -1,10 +1,11 @@
 """Packing of token sequences: whole documents combined into windows of a fixed length with little padding.
 
-The plan comes from the histogram of piece lengths alone. Lengths are rounded up to one of `UNITS` steps of the
+The plan comes from the histogram of piece lengths alone. Long pieces are rounded up to one of `UNITS` steps of the
 window; every combination of at most `DEPTH` steps that fills the window is a candidate, and non-negative least
 squares finds how often each must be used to use up the histogram. Rounded down, these counts are a feasible
-plan; what is left over is packed greedily, largest first. Histogram and plan have at most `UNITS` steps, so
-their size doesn't depend on the number of documents; placing the pieces is a join with the plan.
+plan; what is left over is packed greedily, largest first. Short pieces, for which rounding would waste much, keep
+their exact length and fill what room is left. Histogram and plan have a bounded number of lengths, so their size
+doesn't depend on the number of documents; placing the pieces is a join with the plan.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from batchflow.llm.tokenizing import text_encoder
 
 #: Steps into which a window is divided, and the most pieces of a combination solved for.
 UNITS, DEPTH = 256, 3
+#: Pieces of fewer steps than this keep their exact length.
+EXACT = 16
 #: Pieces of one length step that are numbered in one task.
 PIECES_PER_SALT = 200_000
 
@@ -55,9 +58,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int)
 
 @dataclass
 class Combination:
-    """Length steps that share a window, and in how many windows."""
+    """How many pieces of each length share a window, and in how many windows they do."""
 
-    steps: tuple[int, ...]
+    pieces: dict[int, int]
     windows: int
 
 
@@ -104,38 +107,41 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray, rounds: int = 2_000
     return x
 
 
-def packing_plan(histogram: np.ndarray, depth: int = DEPTH) -> list[Combination]:
-    """Combinations that use every piece of `histogram` (pieces by length step, from step 1) exactly once."""
-    units, left = len(histogram), histogram.astype(np.int64).copy()
-    plan = []
+def packing_plan(histogram: dict[int, int], window: int, step: int = 1, depth: int = DEPTH) -> list[Combination]:
+    """Combinations that use every piece of `histogram` (pieces by length, at most `window`) exactly once.
 
-    def use(steps: tuple[int, ...], windows: int) -> None:
-        taken = np.bincount(steps, minlength=units + 1)[1:]
-        used = taken > 0
-        windows = min(windows, int((left[used] // taken[used]).min()))
+    Lengths that are multiples of `step` are solved for; whatever is left is packed greedily.
+    """
+    left, plan = {length: count for length, count in histogram.items() if count}, []
+
+    def use(pieces: dict[int, int], windows: int) -> None:
+        windows = min(windows, *(left.get(length, 0) // each for length, each in pieces.items()))
         if windows > 0:
-            left[used] -= windows * taken[used]
-            plan.append(Combination(steps, windows))
-
-    use((units,), int(left[-1]))
-    if left.any():
-        # Only combinations of lengths that occur can be used.
-        shallow = [c for c in shallow_combinations(units, depth) if all(left[step - 1] for step in c)]
-        if shallow:
-            matrix = np.zeros((units, len(shallow)))
-            for column, steps in enumerate(shallow):
-                np.add.at(matrix[:, column], np.array(steps) - 1, 1)
-            repeats = non_negative_least_squares(matrix, left.astype(float))
-            for column in np.argsort(-repeats, kind="stable"):
-                use(shallow[column], int(repeats[column] + 1e-6))
-    while left.any():
-        steps, room, rest = [], units, left.copy()
-        while room and rest[:room].any():
-            step = int(np.flatnonzero(rest[:room])[-1]) + 1
-            steps.append(step)
-            rest[step - 1] -= 1
-            room -= step
-        use(tuple(steps), int(left.max()))
+            plan.append(Combination(pieces, windows))
+            for length, each in pieces.items():
+                left[length] -= windows * each
+                if not left[length]:
+                    del left[length]
+
+    use({window: 1}, left.get(window, 0))
+    units = window // step
+    counts = np.array([left.get(unit * step, 0) for unit in range(1, units + 1)])
+    # Only combinations of lengths that occur can be used.
+    shallow = [steps for steps in shallow_combinations(units, depth) if all(counts[unit - 1] for unit in steps)]
+    if shallow:
+        matrix = np.zeros((units, len(shallow)))
+        for column, steps in enumerate(shallow):
+            np.add.at(matrix[:, column], np.array(steps) - 1, 1)
+        repeats = non_negative_least_squares(matrix, counts.astype(float))
+        for column in np.argsort(-repeats, kind="stable"):
+            use({unit * step: shallow[column].count(unit) for unit in shallow[column]}, int(repeats[column] + 1e-6))
+    while left:
+        pieces, room = {}, window
+        for length in sorted(left, reverse=True):
+            if each := min(room // length, left[length]):
+                pieces[length] = each
+                room -= each * length
+        use(pieces, max(left.values()))
     return plan
 
 
@@ -160,18 +166,18 @@ def pack(pieces: DataFrame, window: int, key: list[str], units: int = UNITS) ->
     that repeat in full are placed one by one. An empty table gives an empty result.
     """
     spark = pieces.sparkSession
-    pieces = saved(pieces.drop("sequence_id", "offset")
-                   .withColumn("_step", F.ceil(F.col("length") * units / F.lit(window)).cast("int")), "pieces")
+    step = -(-window // units)
+    rounded = F.when(F.col("length") < EXACT * step, F.col("length")).otherwise(
+        F.least(F.ceil(F.col("length") / step) * step, F.lit(window)))
+    pieces = saved(pieces.drop("sequence_id", "offset").withColumn("_step", rounded.cast("int")), "pieces")
     counts = {row["_step"]: row["count"] for row in pieces.groupBy("_step").count().collect()}
-    plan = packing_plan(np.array([counts.get(step, 0) for step in range(1, units + 1)]))
 
-    rows, used, sequence = [], dict.fromkeys(range(1, units + 1), 0), 0
-    for combination in plan:
+    rows, used, sequence = [], dict.fromkeys(counts, 0), 0
+    for combination in packing_plan(counts, window, step):
         slot = 0
-        for step in dict.fromkeys(combination.steps):
-            each = combination.steps.count(step)
-            rows.append((step, used[step], used[step] + each * combination.windows, each, slot, sequence))
-            used[step] += each * combination.windows
+        for length, each in combination.pieces.items():
+            rows.append((length, used[length], used[length] + each * combination.windows, each, slot, sequence))
+            used[length] += each * combination.windows
             slot += each
         sequence += combination.windows
     slots = spark.createDataFrame(
@@ -180,7 +186,7 @@ def pack(pieces: DataFrame, window: int, key: list[str], units: int = UNITS) ->
     order = [F.col(name) for name in key]
     ranked = numbered(pieces, "_step", order, sum(counts.values())).withColumnRenamed("_step", "_own_step")
     inside = (F.col("_own_step") == F.col("_step")) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to"))
-    # The plan has at most a few thousand rows, whatever the number of pieces.
+    # The plan has some thousands of rows at most, whatever the number of pieces.
     placed = ranked.join(F.broadcast(slots), inside)
     nth = F.col("_rank") - F.col("_from")
     earlier = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from batchflow.llm import language_id, licenses, mixing, packing, quality, token_counts
 from batchflow.llm.html_text import blocks, main_texts
+from batchflow.llm.tokenizing import text_encoder
 
 WORD = r"[^\x20\x09-\x0D]+"
 TEXTS = [None, "", " \n\t", "one", "a b c a b c a b c", "x\nx\n\nx \ny", "# * $5 & <b> |", "é ü  ñ", "the end of it. " * 40,
@@ -156,6 +157,23 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(pieces.limit(0), 64, key=["doc_id", "start"]).count() == 0
 
 
+def test_short_documents_fill_their_sequences(spark):
+    for lengths in ([17], [5], [1], [2000, 17, 90], [270, 1000, 31]):
+        counts = {length: 5000 for length in lengths}
+        pieces = spark.createDataFrame([(i, n) for n in lengths for i in range(counts[n])], "doc_id long, length long")
+        found = packing.pack(pieces, 4096, key=["doc_id"]).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(
+            F.col("offset") + F.col("length")).alias("end")).collect()
+        assert sum(r.n for r in found) == sum(n * count for n, count in counts.items())
+        assert all(r.n == r.end <= 4096 for r in found)
+        assert len(found) <= 1 + sum(r.n for r in found) / (0.95 * 4096)
+
+
+def test_capitals_that_gain_a_mark_in_lower_case_have_the_librarys_ids():
+    encoder = text_encoder(WORDS)
+    for text in ("YENİ, HABER", "YENİ", "İ.", "Yeni, haber."):
+        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_page_text_without_template_and_markup(spark):
     # Made-up pages of one site.
     page = lambda i: (f"<html><title>t</title><script>var a='</p>'</script><body><div>Menu of all pages</div><article><h1>No {i}</h1>"
@@ -187,6 +205,20 @@ def test_template_of_one_section_of_a_large_host(spark):
     ('<p>The body of this page</p><form>Search</form><div class="sidebar wide">Links</div>', ["The body of this page"]),
     ('<article><div class="widget">Body</div></article><p>Much other text beside the article</p>', ["Body"]),
     ('<article><p>The body of this page</p><div class="related">Others</div></article>', ["The body of this page"]),
+    ('<form><h1>Title</h1><p>Body</p></form><p>Copyright</p>', ["Title", "Body", "Copyright"]),
 ])
 def test_class_names_never_remove_the_article(html, text):
     assert blocks(f"<html><body>{html}</body></html>")[0] == text
+
+
+@pytest.mark.parametrize("html", [
+    '<article><p>Short body</p></article><div class="comments">{}</div>',
+    '<article><p>Short body</p><div class="comments"><p>{}</p></div></article>',
+    '<article><p>Short body</p><section class="comments"><article><p>{}</p></article></section></article>',
+    '<article><p>Short body</p></article><article class="comment">{}</article><article class="comment">{}</article>',
+    '<p>Short body</p><div id="comments"><article>{}</article></div>',
+    '<p>Short body</p><div class="cookie-notice">{}</div>',
+])
+def test_comments_and_notices_go_however_long_they_are(html):
+    # Made-up comments.
+    assert blocks(f"<html><body>{html.replace('{}', 'I think so too. ' * 200)}</body></html>")[0] == ["Short body"]
