@@ -8,8 +8,9 @@ they meet in enough lists. The search goes in steps, each exact:
 2. The texts of a list are compared. Sizes and parity bits, which bound the difference of two sets from below,
    rule out most pairs; the others are searched by `divide_skip`: a text's short lists are merged, its long ones
    probed for what the merge has found.
-3. At first each text is searched for one partner only. The links found form components, and then only texts of
-   different components are compared. A group of thousands of copies is thus done by one comparison per text.
+3. At first each text is searched for one partner per list only, among some that a hash deals together. The links
+   found form components, and then only texts of different components are compared. A group of thousands of copies is
+   thus done by a few comparisons per text.
 
 Any order of the shingles that is the same for all texts gives the same links, so that rarity may be estimated.
 """
@@ -35,6 +36,8 @@ from batchflow.llm.shingles import mixed, shingle_set
 SIZE, PERCENT = 4, 85
 #: The most frequent shingles whose frequency is known to all workers: 16 bytes each, whatever the input.
 COMMON = 1_000_000
+#: Counts that are told apart when the most frequent shingles are chosen.
+COUNT_STEPS = 10_000
 #: Shingles a worker gathers before it counts them.
 GATHERED = 4_000_000
 #: 64-bit words of parity that every text has at least, and texts of a list or of a search that are compared at once.
@@ -65,8 +68,17 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
                     gathered, held = [], 0
         yield repeated(gathered)
 
-    rows = (docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "gram").limit(COMMON).toArrow())
+    found = saved(docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")),
+                  "shingle-counts")
+    # The least count that few enough shingles reach. Above the highest step all are equally common for the join.
+    step = F.least("n", F.lit(COUNT_STEPS))
+    least, held = COUNT_STEPS + 1, 0
+    for row in found.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        held += row["count"]
+        if held > COMMON:
+            break
+        least = row["step"]
+    rows = found.where(F.col("n") >= least).toArrow()
     grams, counts = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     order = np.argsort(grams)
     return grams[order], counts[order]
@@ -94,7 +106,7 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def text_sets(docs: DataFrame, common: Broadcast, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets), parity, its short form and prefix of every text."""
+    """doc_id, text_hash, n_shingles, set_id (equal for equal sets), parity, its short form and prefix of every text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = common.value
@@ -114,12 +126,12 @@ def text_sets(docs: DataFrame, common: Broadcast, size: int, percent: int) -> Da
                 brief.append(parity(shingles, PARITY_WORDS))
                 prefixes.append(shingles[rarest].view(np.int64) if n else shingles.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                  *(pa.array(column, pa.list_(pa.int64())) for column in (bits, brief, prefixes))],
-                names=["doc_id", "n_shingles", "set_id", "parity", "brief", "prefix"])
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "parity", "brief", "prefix"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, set_id bigint,"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        describe, "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint,"
                   " parity array<bigint>, brief array<bigint>, prefix array<bigint>")
 
 
@@ -210,27 +222,44 @@ def searched(pairs: DataFrame, apart: DataFrame, docs: DataFrame, size: int, per
             .repartition("a", "_block").sortWithinPartitions("a", "_block").mapInArrow(search, "a bigint, b bigint"))
 
 
-def possible_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFrame:
+def possible_pairs(postings: DataFrame, members: DataFrame, percent: int, one_each: bool) -> DataFrame:
     """Pairs (a, b) of sets in one list that are in different components and that sizes and brief parity allow.
 
-    With `one_each`, a set is paired with only the first of those before it in its list.
+    With `one_each`, a set is paired with only the first of those before it in its block of a list: at most one pair
+    for every entry of a list. Without, all sets of a list are compared.
 
-    A long list is cut into blocks, and each pair of blocks is compared in one task.
+    A long list is cut into blocks, and each pair of blocks is compared in one task. Lists with the same `leader`, the
+    smallest set in them, are mostly those of one group of copies. They are cut alike and compared in the same tasks, so
+    that a pair which meets in many lists is returned once.
     """
+    names = ("leader", "low", "high", "gram")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        rest, place, seen = None, None, set()
+
+        def fresh(batch: pa.RecordBatch, cell: np.ndarray) -> pa.RecordBatch:
+            """Pairs of `batch` but those already found between the same two blocks, of which there are few."""
+            nonlocal place, seen
+            found = set(pairs(batch, cell))
+            new = found - seen
+            if batch.num_rows:
+                first, last = tuple(cell[:3, 0]), tuple(cell[:3, -1])
+                seen = seen | new if first == last == place else new
+                place = last
+            a, b = zip(*new) if new else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
         for batch in batches:
             batch = pa.concat_batches([rest, batch]) if rest is not None else batch
-            cell = np.stack([batch[name].to_numpy() for name in ("gram", "low", "high")])
+            cell = np.stack([batch[name].to_numpy() for name in names])
             # The last cell may go on in the next batch.
             last = int(np.flatnonzero((cell != cell[:, -1:]).any(axis=0)).max(initial=-1)) + 1 if batch.num_rows else 0
             rest = batch.slice(last)
-            yield pairs(batch.slice(0, last), cell[:, :last])
+            yield fresh(batch.slice(0, last), cell[:, :last])
         if rest is not None:
-            yield pairs(rest, np.stack([rest[name].to_numpy() for name in ("gram", "low", "high")]))
+            yield fresh(rest, np.stack([rest[name].to_numpy() for name in names]))
 
-    def pairs(batch: pa.RecordBatch, cell: np.ndarray) -> pa.RecordBatch:
+    def pairs(batch: pa.RecordBatch, cell: np.ndarray) -> Iterator[tuple[int, int]]:
         ids, n, component = (batch[name].to_numpy() for name in ("set_id", "n", "component"))
         bits = batch["brief"].flatten().to_numpy().view(np.uint64).reshape(len(ids), PARITY_WORDS)
         found = [np.zeros((2, 0), np.int64)]
@@ -252,28 +281,29 @@ def possible_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFra
             order = np.lexsort((one, two))
             two, first = np.unique(two[order], return_index=True)
             one = one[order][first]
-        # The sets of a cell are in order, and so are those of a pair.
-        a, b = np.unique(np.stack([ids[one], ids[two]]), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        a, b = ids[one], ids[two]
+        return zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist())
 
-    lists = postings.groupBy("gram").agg(
+    # Only what is left of the lists takes the sets' parity bits along.
+    placed = postings.join(members.select("set_id", "component"), "set_id")
+    lists = placed.groupBy("leader", "gram").agg(
         F.count("*").alias("_n"), F.min("component").alias("_least"), F.max("component").alias("_most"))
-    lists = saved(lists.where("_least < _most").select("gram", F.ceil(F.col("_n") / BLOCK).cast("int").alias("_blocks")), "lists")
+    lists = saved(lists.where("_least < _most").select("leader", "gram", "_n"), "lists")
+    blocks = lists.groupBy("leader").agg(F.ceil(F.max("_n") / BLOCK).cast("int").alias("_blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
-    cells = (postings.join(lists, "gram").withColumn("_own", own)
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-             .select("gram", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"),
+    other = F.col("_own") if one_each else F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    cells = (postings.join(lists.join(blocks, "leader").select("gram", "_blocks"), "gram").join(members, "set_id")
+             .withColumn("_own", own).withColumn("_other", other)
+             .select("leader", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), "gram",
                      "set_id", "n", "component", "brief"))
-    return (cells.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high", "set_id")
+    return (cells.repartition("leader", "low", "high").sortWithinPartitions(*names, "set_id")
             .mapInArrow(compare, "a bigint, b bigint").distinct())
 
 
-def joined(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, of every text in `docs`.
+def grouped(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
+    """doc_id, text_hash, n_shingles and `group_id` of every text in `docs`: texts that links hold together share a group_id.
 
-    Two texts are linked if their sets of `size`-word shingles have a Jaccard similarity of `percent` or more.
-    Shorter texts are one shingle; null texts and texts without words have none and are linked with nothing.
-    Rows that repeat a doc_id stay; texts without a doc_id are linked with nothing and have no component.
+    Texts without words and rows without a doc_id have no group.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
     sets = saved(text_sets(docs, common, size, percent), "text-sets")
@@ -284,7 +314,7 @@ def joined(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFra
 
     postings = named.select(F.explode("prefix").alias("gram"), "set_id")
     lists = postings.groupBy("gram").agg(F.min("set_id").alias("_first"), F.max("set_id").alias("_last"))
-    lists = saved(lists.where("_first < _last").select("gram"), "lists")
+    lists = saved(lists.where("_first < _last").select("gram", F.col("_first").alias("leader")), "lists")
     postings = saved(postings.join(lists, "gram").distinct(), "postings")
 
     def allowed(pairs: DataFrame) -> DataFrame:
@@ -298,25 +328,44 @@ def joined(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFra
     for one_each in (True, False):
         members = saved(apart.join(known, apart["set_id"] == known["node"], "left").select(
             "set_id", "n", "brief", F.coalesce("component", "set_id").alias("component")), "members")
-        pairs = possible_pairs(postings.join(members, "set_id"), percent, one_each)
+        pairs = possible_pairs(postings, members, percent, one_each)
         found = saved(searched(allowed(pairs), apart, docs, size, percent), "links")
         links = links.union(found) if links else found
         known = components(links)
 
     known = known.withColumnRenamed("node", "set_id")
-    placed = saved(named.join(known, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("_component")), "placed")
-    smallest = saved(placed.groupBy("_component").agg(F.min("doc_id").alias("component_id")), "smallest")
-    alone = sets.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return placed.join(smallest, "_component").select("doc_id", "n_shingles", "component_id").union(alone)
+    placed = named.join(known, "set_id", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_id").alias("group_id"))
+    return saved(placed.union(sets.where("n_shingles = 0 or doc_id is null").select(
+        "doc_id", "text_hash", "n_shingles", F.lit(None).cast("long"))), "groups")
+
+
+def joined(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, of every text in `docs`.
+
+    Two texts are linked if their sets of `size`-word shingles have a Jaccard similarity of `percent` or more.
+    Shorter texts are one shingle; null texts and texts without words have none and are linked with nothing.
+    Rows that repeat a doc_id stay; texts without a doc_id are linked with nothing and have no component.
+    An empty table gives an empty result.
+    """
+    placed = grouped(docs, size, percent)
+    smallest = saved(placed.where("group_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("component_id")), "smallest")
+    alone = placed.where("group_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return placed.join(smallest, "group_id").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
 def one_of_each(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """`docs` with one document of each group that links hold together: that with the smallest doc_id.
 
-    Of rows that share a doc_id one stays, whatever their texts. Rows without a doc_id all stay.
+    If several texts of a group have that doc_id, one of them stays, and one of rows that repeat it with the same text.
+    Texts without words and rows without a doc_id are in no group and all stay.
     """
-    kept = joined(docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns)))
-    return named.withColumn("_turn", turn).where("_turn = 1").drop("_turn").union(docs.where("doc_id is null"))
+    placed = grouped(docs, size, percent)
+    kept = placed.where("group_id is not null").groupBy("group_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("_of"))
+    alone = placed.where("group_id is null").select(F.col("doc_id").alias("_of_id"), F.col("text_hash").alias("_of_text"))
+    own = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_hash", F.xxhash64("text"))
+    same = F.col("_id").eqNullSafe(F.col("_of_id")) & (F.col("_hash") == F.col("_of_text"))
+    named = own.join(kept.select("_of.*").toDF("_of_id", "_of_text"), same, "left_semi")
+    turn = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy(F.xxhash64(*docs.columns)))
+    others = own.join(alone, same, "left_semi")
+    return named.withColumn("_turn", turn).where("_turn = 1").drop("_turn").union(others).drop("_id", "_hash")

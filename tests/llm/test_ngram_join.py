@@ -81,3 +81,15 @@ def test_divide_skip_counts_what_is_in_enough_lists():
         least = int(rng.integers(1, len(lists) + 1))
         counts = np.bincount(np.concatenate(lists))
         assert ngram_join.divide_skip(lists, least) == {k: c for k, c in enumerate(counts) if c >= least}
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(2, text), (1, text + " more"), (1, text + " more"), (1, "quite another text of some words"), (3, None), (3, None),
+            (4, ""), (None, text), (5, "alone in this table of texts")]
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "doc_id bigint, text string, group_id string, _id int")
+    kept = ngram_join.one_of_each(docs.drop("_id"))
+    assert kept.columns == ["doc_id", "text", "group_id"]
+    assert sorted([(r.doc_id, r.text) for r in kept.collect()], key=repr) == sorted(
+        [(1, text + " more"), (1, "quite another text of some words"), (3, None), (3, None), (4, ""), (None, text),
+         (5, "alone in this table of texts")], key=repr)
