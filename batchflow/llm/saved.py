@@ -10,5 +10,5 @@ from batchflow.session import run_dir
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet to a new folder of the shared work folder and read it back."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
