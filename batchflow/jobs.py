@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 import json
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from batchflow.functions.casting import cast_by_mapping, cast_losses, mapping_fo
 from batchflow.functions.parsing import parse_date, parse_timestamp, trim_spaces
 from batchflow.operators import balance, flatten, layout, lookup, upsert, validate
 from batchflow.plans import control as ctl
-from batchflow.plans import domains, layers, pipeline
+from batchflow.plans import domains, history, layers, pipeline, sql_domains
+from batchflow.plans.named import NamedTable
 from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable, create_table
 from batchflow.sources import config, scan
 from batchflow.streaming import landing
@@ -778,7 +780,9 @@ def audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     n_pass = passing.count()
     steps.append(("rules", "pol_evnt_stg", copies["pol_evnt_stg"].count(), n_pass))
     n_app = wh.load_table("pol_evnt_load").append(domains.event_rows(copies["pol_evnt_stg"], codes, run_ts), f"{lo}_{hi}")
-    steps.append(("write", "pol_evnt_load", n_pass, n_app))
+    # Rows that break other rules are loaded as well; only those without a key aren't.
+    n_keyed = copies["pol_evnt_stg"].filter(F.col("evnt_id").isNotNull() & F.col("pol_nbr").isNotNull()).count()
+    steps.append(("write", "pol_evnt_load", n_keyed, n_app))
     frame = spark.createDataFrame([(s, t, int(i), int(o), "success") for s, t, i, o in steps],
                                   "step string, table_name string, rows_in bigint, rows_out bigint, status string")
     audit = wh.audit()
@@ -924,3 +928,113 @@ def premium_by_lob_month(spark: SparkSession, data_dir: str) -> DataFrame:
     master = config.latest_per_key(_typed(spark, data_dir, "pol_stg"), ["pol_nbr"], ["src_batch_id", "pol_ver"])
     master = lookup.code_lookup(master, _codes(spark, data_dir), "lob", "lob_cd", "lob_code")
     return balance.premium_by_lob_month(_t(spark, data_dir, "pol_evnt_load"), master)
+
+
+# ---------------------------------------------------------------- named tables
+
+
+def _catalog_schema(name: str) -> str:
+    """A catalog schema that no other run has."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def load_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One named event load table through its life: created, appended to, compacted, laid out anew, rolled back, upserted."""
+    spark = _prep(spark)
+    schema = _catalog_schema("upkeep")
+    spark.sql(f"CREATE SCHEMA {schema}")
+    for name in ("pol_evnt_stg", "code_values"):
+        spark.catalog.createTable(f"{schema}.{name}", f"{data_dir.rstrip('/')}/{name}.parquet", "parquet")
+    staged, codes = spark.table(f"{schema}.pol_evnt_stg"), spark.table(f"{schema}.code_values")
+
+    def batches(lo: int, hi: int) -> DataFrame:
+        return domains.event_rows(_typed(spark, data_dir, "pol_evnt_stg", scan.range_scan(staged, lo, hi)), codes, _now())
+
+    table = NamedTable.create(spark, f"{schema}.pol_evnt_load", domains.EVENT_LOAD_SCHEMA,
+                              f"{S.run_dir(spark, 'upkeep')}/pol_evnt_load", ["pol_nbr", "src_batch_id"])
+    first, second = (2024030400, 2024030623), (2024030700, 2024030923)
+    for window in (first, second):
+        table.append(batches(*window))
+        table.compact()
+    table.recluster(["src_batch_id"])
+    table.roll_back(*second)
+    table.upsert(config.latest_per_key(batches(*second), ["evnt_id"], ["src_batch_id"]), ["evnt_id"])
+    return table.read()
+
+
+def refine_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refined policies with history: every version with the batches between which it was in force."""
+    spark = _prep(spark)
+    rows = domains.policy_rows(_typed(spark, data_dir, "pol_stg"), _codes(spark, data_dir))
+    refined = history.PolicyHistory(spark, _catalog_schema("refined"), S.run_dir(spark, "refined"))
+    # History first, then all incremental batches, which close the rows they replace.
+    for batches in (F.col("src_batch_id") % 100 == 99, F.col("src_batch_id") % 100 != 99):
+        refined.apply(rows.where(batches))
+    return refined.history.read()
+
+
+# A domain given by SQL texts: events, premium and parties of each policy and event type.
+ACTIVITY_COLUMNS = "pol_nbr string, evnt_type_cd string, events bigint, prem_amt decimal(28,2), parties bigint"
+ACTIVITY_SQL = """
+WITH coded AS (SELECT pol_nbr, event_type_code(evnt_type_cd) AS evnt_type_cd, prem_amt
+               FROM pol_evnt_stg_view WHERE pol_nbr IS NOT NULL),
+     activity AS (SELECT pol_nbr, evnt_type_cd, count(*) AS events, CAST(sum(prem_amt) AS DECIMAL(28, 2)) AS prem_amt
+                  FROM coded GROUP BY pol_nbr, evnt_type_cd),
+     party AS (SELECT pol_nbr, count(DISTINCT pty_id) AS parties FROM pty_role_stg_view GROUP BY pol_nbr)
+SELECT a.pol_nbr, a.evnt_type_cd, a.events, a.prem_amt, coalesce(p.parties, 0) AS parties
+FROM activity a LEFT JOIN party p ON a.pol_nbr = p.pol_nbr
+"""
+
+
+def _load_sql_domain(spark, data_dir, texts: dict[str, str], columns: dict[str, T.StructType]):
+    lo, hi = WINDOW
+    wh = pipeline.Warehouse(spark, S.run_dir(spark, "sql_domain"))
+    driving, sources = config.entity_lists(_t(spark, data_dir, "source_target_config"), SOURCE, ["event"])
+    scanned = pipeline.scan_entities(_staged(spark, data_dir), driving, sources, lo, hi, "incr")
+    typed = {name: _typed(spark, data_dir, name, df) for name, df in scanned.items()}
+    entities = pipeline.materialize(spark, typed, wh.interim_dir(SOURCE, lo, hi))
+    return wh, sql_domains.load_domain(wh, entities, _codes(spark, data_dir), texts, columns, f"{lo}_{hi}")
+
+
+def sql_domain_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policy activity of the demo window, loaded by a registered SQL text; returns the rows it appended."""
+    spark = _prep(spark)
+    columns = _empty(spark, ACTIVITY_COLUMNS).schema
+    wh, _ = _load_sql_domain(spark, data_dir, {"POL_ACTV": ACTIVITY_SQL}, {"POL_ACTV": columns})
+    return sql_domains.load_table(wh, "POL_ACTV", columns).read()
+
+
+# ---------------------------------------------------------------- what control and layers miss
+
+
+def _staged_ids(spark, data_dir) -> DataFrame:
+    """Rows of every staged table by batch id."""
+    counts = [df.groupBy(F.lit(name).alias("table_name"), "src_batch_id").agg(F.count("*").alias("rows"))
+              for name, df in _staged(spark, data_dir).items()]
+    return reduce(DataFrame.union, counts)
+
+
+def control_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows by batch id that batch control would never load, or would load more than once."""
+    covered = ctl.windows_covering(_control(spark, data_dir), _staged_ids(spark, data_dir))
+    problem = F.when(F.col("batches") == 0, "never_loaded").otherwise("loaded_twice")
+    return covered.where("batches <> 1").select("table_name", "src_batch_id", problem.alias("problem"), "batches", "rows")
+
+
+def control_first_fill(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+    """A new control table with one entry per staged day and kind; each further run leaves the same entries."""
+    spark = _prep(spark)
+    control = SnapshotTable(spark, f"{S.run_dir(spark, 'first_fill')}/batch_control")
+    staged_at = dt.datetime(2024, 7, 2, 1, 0, tzinfo=dt.timezone.utc)
+    for _ in range(runs):
+        entries = ctl.first_fill(_staged_ids(spark, data_dir), SOURCE, staged_at, _now())
+        control.write((ctl.control_upsert(control.read(), entries) if control.exists() else entries).coalesce(1))
+    return control.read()
+
+
+def event_layer_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that staging and the load layer don't have alike, with the columns that differ."""
+    spark = _prep(spark)
+    staged = domains.event_rows(_typed(spark, data_dir, "pol_evnt_stg"), _codes(spark, data_dir), _now())
+    columns = [name for name in domains.EVENT_LOAD_SCHEMA.fieldNames() if name not in ("evnt_id", "src_batch_id", "load_ts")]
+    return balance.layer_differences(staged, _t(spark, data_dir, "pol_evnt_load"), "evnt_id", columns, ["load_ts"])

@@ -132,3 +132,24 @@ def premium_by_lob_month(loaded: DataFrame, master: DataFrame) -> DataFrame:
         # One row per (policy, month) already, so a plain count is the distinct count.
         F.count("pol_nbr").cast("bigint").alias("policies"),
     )
+
+
+def layer_differences(staged: DataFrame, loaded: DataFrame, key: str, columns: list[str], loaded_order: list[str]) -> DataFrame:
+    """One row per `key` that is missing on one side or whose newest rows differ in one of `columns`.
+
+    The newest row has the greatest src_batch_id, on the loaded side then the greatest `loaded_order`, then the greatest
+    `columns`. Both sides are reduced together by key, so that rows are dealt out once, combined before. Returns the
+    key, kind, changed_columns (joined by commas), stage_batch_id and load_batch_id; null keys are left out.
+    """
+    newest = F.struct("src_batch_id", *columns)
+    newest_loaded = F.struct("src_batch_id", *loaded_order, *columns)
+    sides = staged.select(key, newest.alias("_s"), F.lit(None).cast(
+        loaded.select(newest_loaded.alias("x")).schema["x"].dataType).alias("_l")).union(
+        loaded.select(key, F.lit(None).cast(staged.select(newest.alias("x")).schema["x"].dataType), newest_loaded))
+    found = sides.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_s").alias("_s"), F.max("_l").alias("_l"))
+    changed = F.concat_ws(",", *(F.when(~F.col(f"_s.{c}").eqNullSafe(F.col(f"_l.{c}")), F.lit(c)) for c in columns))
+    kind = F.when(F.col("_l").isNull(), "missing_in_load").when(F.col("_s").isNull(), "missing_in_stage").when(
+        changed != "", "changed")
+    return found.withColumn("kind", kind).where("kind is not null").select(
+        key, "kind", F.when(F.col("kind") == "changed", changed).alias("changed_columns"),
+        F.col("_s.src_batch_id").alias("stage_batch_id"), F.col("_l.src_batch_id").alias("load_batch_id"))

@@ -170,16 +170,21 @@ def upsert_partitions(spark: SparkSession, table_path: str, source: DataFrame, k
     # Keys are unique (checked above) and semi/anti joins ignore repeats, so
     # no distinct: a small key set broadcasts straight from the scan.
     src_keys = src.select(*keys)
-    hit = target.join(src_keys, keys, "left_semi").select(partition_col)
-    affected = sorted({r[0] for r in hit.union(src.select(partition_col)).distinct().collect()}, key=str)
+    held_copy = f"{table_path}/_staging/upsert-{token}-held"
+    target.join(src_keys, keys, "left_semi").groupBy(*keys, partition_col).agg(F.count("*").alias("_held")).write.parquet(held_copy)
+    held = spark.read.parquet(held_copy)
+    affected = sorted({r[0] for r in held.select(partition_col).union(src.select(partition_col)).distinct().collect()}, key=str)
     if not affected:
         return []
     kept = target.filter(F.col(partition_col).isin(affected)).join(src_keys, keys, "left_anti").select(*target.columns)
+    copies = held.groupBy(*keys).agg(F.sum("_held").cast("int").alias("_held"))
+    replacing = src.join(copies, keys, "left").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_held", F.lit(1))))).select(*target.columns)
     staging = f"{table_path}/_staging/upsert-{token}"
     rewritten = sum(folder_bytes(spark, f"{table_path}/{partition_folder(partition_col, v)}") for v in affected
                     if fs.exists(f"{table_path}/{partition_folder(partition_col, v)}"))
     per_value = files_for_bytes((rewritten + folder_bytes(spark, source_copy)) // len(affected))
-    partitioned_writer(kept.unionByName(src), partition_col, per_value).mode("overwrite").parquet(staging)
+    partitioned_writer(kept.unionByName(replacing), partition_col, per_value).mode("overwrite").parquet(staging)
     fs.mkdirs(f"{table_path}/_replaced/upsert-{token}")
     folders = []
     for value in affected:

@@ -210,6 +210,51 @@ def new_control_row(spark: SparkSession, source: str, flags: tuple[str, str, str
     return spark.createDataFrame([row], CONTROL_SCHEMA)
 
 
+def first_fill(batch_ids: DataFrame, source: str, stage_load_ts: dt.datetime, run_ts: dt.datetime) -> DataFrame:
+    """Control entries by which a first full load takes every staged row once, from the staged `src_batch_id`s.
+
+    History (ids that end in 99) and incremental batches have one entry per day each, from the smallest to the largest
+    id of that day, so that no window covers another entry's ids.
+    """
+    history = F.col("src_batch_id") % 100 == 99
+    days = batch_ids.where("src_batch_id is not null").groupBy(
+        (F.col("src_batch_id") / 100).cast("int").alias("_day"), history.alias("_history")).agg(
+        F.min("src_batch_id").cast("int").alias("_low"), F.max("src_batch_id").cast("int").alias("_high"))
+    values = {
+        "source": F.lit(source), "stage_completion_flag": F.lit("Y"), "transformation_completion_flag": F.lit("N"),
+        "refine_completion_flag": F.lit("N"),
+        "load_batch_id": F.concat_ws("_", F.col("_day").cast("string"), F.when(F.col("_history"), "hist").otherwise("incr")),
+        "insert_timestamp": F.lit(run_ts), "update_timestamp": F.lit(run_ts), "stage_load_ts": F.lit(stage_load_ts),
+        "min_max_src_batch_id": F.array("_low", "_high")}
+    return days.select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CONTROL_SCHEMA))
+
+
+def windows_covering(control: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """`batch_ids` (src_batch_id and others) with `batches`, the number of load_batch_ids whose windows cover the id.
+
+    The windows of one load_batch_id are merged first, so that it counts once. Then the starts and ends of all windows
+    and the distinct ids are gone through in order with a running count. These are few: an id is an hour of staging.
+    """
+    window = F.col("min_max_src_batch_id")
+    windows = control.select("load_batch_id", F.array_min(window).cast("long").alias("_low"),
+                             F.array_max(window).cast("long").alias("_high")).where("_low is not null")
+    in_turn = Window.partitionBy("load_batch_id").orderBy("_low", "_high")
+    apart = F.col("_low") > F.max("_high").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    merged = windows.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "_run", F.sum("_apart").over(in_turn)).groupBy("load_batch_id", "_run").agg(
+        F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    ends = merged.select(F.inline(F.array(
+        F.struct(F.col("_low").alias("_at"), F.lit(1).alias("_step")),
+        F.struct((F.col("_high") + 1).alias("_at"), F.lit(-1).alias("_step")))))
+    ends = ends.groupBy("_at").agg(F.sum("_step").alias("_step"))
+    ids = batch_ids.select("src_batch_id").distinct().select(F.col("src_batch_id").cast("long").alias("_at"), F.lit(0), F.lit(True))
+    marks = ends.select("_at", "_step", F.lit(False).alias("_is_id")).union(ids)
+    # A window that starts at an id covers it; ends stand one further.
+    so_far = Window.orderBy("_at", "_is_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = marks.withColumn("batches", F.sum("_step").over(so_far)).where("_is_id").select("_at", "batches")
+    return batch_ids.join(counted, batch_ids["src_batch_id"] == counted["_at"]).drop("_at")
+
+
 def control_upsert(control: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Replace rows whose (stage_load_ts, load_batch_id) equals a new row's key; add the rest."""
     keys = ["stage_load_ts", "load_batch_id"]

@@ -132,6 +132,16 @@ class NamedTable:
         others = self._rows(groups).join(source.select(*keys), keys, "left_anti").select(source.columns)
         self._replace(groups, others.union(replacing))
 
+    def exchange(self, source: DataFrame, keys: list[str]) -> None:
+        """Put the rows of `source` in the place of all rows that share a key with them. A key may have many rows."""
+        folder = f"{self.location}/_sources/{uuid.uuid4().hex[:12]}"
+        source.select(self.read().columns).write.parquet(folder)
+        source = self.spark.read.parquet(folder)
+        held = self.spark.table(self.name).join(source.select(*keys), keys, "left_semi").select(GROUP).distinct()
+        groups = [row[0] for row in held.collect()]
+        others = self._rows(groups).join(source.select(*keys), keys, "left_anti").select(source.columns)
+        self._replace(groups, others.union(source))
+
     # ---- how a step is written
 
     def _rows(self, groups: list[int]) -> DataFrame:

@@ -215,8 +215,9 @@ def stage_to_load(
     except Exception:
         log.exception("stage to load run of %s for %s failed", domain_list, ids)
         # What some outputs have appended already goes too: the batch may be loaded again under another run id.
+        # Rows of an earlier run of this batch come back.
         for target in targets:
-            target.retract(result.run_id)
+            target.undo(result.run_id)
         result.outcome = "failure"
         write_outcome(wh, ids, "stage_to_load", "failure", run_ts)
         raise

@@ -107,6 +107,8 @@ class AppendTable:
         self.base_paths = list(base_paths or [])
         self.fs = FileSystem(spark)
         self._schema = schema
+        # Runs appended through this object, with the folder of the attempt each has replaced.
+        self._replaced: dict[str, str | None] = {}
 
     @property
     def schema(self) -> T.StructType:
@@ -152,10 +154,13 @@ class AppendTable:
         staging = f"{self.path}/_staging/{run_id}-{token}"
         df.write.mode("overwrite").parquet(staging)
         final = f"{self.path}/{RUN_COLUMN}={run_id}"
+        earlier = None
         if self.fs.exists(final):
             # Keep the earlier attempt's files, hidden from readers, instead of deleting them.
             self.fs.mkdirs(f"{self.path}/_replaced")
-            self.fs.rename(final, f"{self.path}/_replaced/{run_id}-{token}")
+            earlier = f"{self.path}/_replaced/{run_id}-{token}"
+            self.fs.rename(final, earlier)
+        self._replaced.setdefault(run_id, earlier)
         self.fs.rename(staging, final)
         return self.spark.read.parquet(final).count()
 
@@ -168,6 +173,13 @@ class AppendTable:
         self.fs.rename(final, f"{self.path}/_replaced/{run_id}-{uuid.uuid4().hex[:8]}")
         return True
 
+    def undo(self, run_id: str) -> None:
+        """Leave the rows of one run as they were before this object appended to it; nothing if it hasn't."""
+        if run_id in self._replaced:
+            self.retract(run_id)
+            if earlier := self._replaced.pop(run_id):
+                self.fs.rename(earlier, f"{self.path}/{RUN_COLUMN}={run_id}")
+
     def run_rows(self, run_id: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{RUN_COLUMN}={run_id}")
 

@@ -106,6 +106,56 @@ def read_rejects(spark: SparkSession, target: StreamTarget) -> DataFrame:
     return spark.read.parquet(target.rejects)
 
 
+@dataclass
+class GrowingTable:
+    """Landed rows kept by micro-batch, staged and rejected ones apart, with whatever columns their files had."""
+
+    folder: str
+    checkpoint: str
+
+    def _rows(self, spark: SparkSession, rejected: bool) -> DataFrame:
+        if not FileSystem(spark).exists(self.folder):
+            rows = _judged(spark.createDataFrame([], LANDING_SCHEMA), "incr")
+        else:
+            rows = spark.read.option("mergeSchema", "true").parquet(self.folder).drop("batch")
+        last = ["src_batch_date", "src_batch_id"]
+        known = [name for name in LANDING_SCHEMA.fieldNames() if name in rows.columns]
+        new = [name for name in rows.columns if name not in (*known, *last, "reason", "rejected")]
+        return rows.where(F.col("rejected") == rejected).select(*known, *new, *last, "reason")
+
+    def staged(self, spark: SparkSession) -> DataFrame:
+        return self._rows(spark, False).drop(*PART_COLUMNS, "reason")
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        return self._rows(spark, True).drop("src_batch_date", "src_batch_id")
+
+
+def _judged(landing: DataFrame, load_type: str) -> DataFrame:
+    """Landing rows with their batch id or the reason why they have none."""
+    std = standardize(landing.withColumn("reason", reject_reason(load_type)), load_type, keep_temp=False)
+    return std.withColumn("rejected", F.col("src_batch_id").isNull())
+
+
+def drain_growing(spark: SparkSession, landing_dir: str, table: GrowingTable, glob: str | None = None,
+                  load_type: str = "incr") -> None:
+    """Take every landed file not yet in the checkpoint into `table`; a column that only newer files have joins it.
+
+    The files are read once for staged and rejected rows. Each micro-batch is written to a folder of its own number, so
+    that one which is repeated after a stop replaces what it had written.
+    """
+    reader = spark.read.option("mergeSchema", "true")
+    columns = (reader.option("pathGlobFilter", glob) if glob else reader).parquet(landing_dir).schema
+
+    def write(batch: DataFrame, number: int) -> None:
+        _judged(batch, load_type).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "rejected").parquet(f"{table.folder}/batch={number}")
+
+    stream = read_landing_stream(spark, landing_dir, glob, schema=columns)
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", table.checkpoint).trigger(
+        availableNow=True).start()
+    query.awaitTermination()
+
+
 def reload_target(root: str, version: int) -> StreamTarget:
     """Folders of reload `version`: new output and a fresh checkpoint, so no old progress is reused."""
     base = f"{root}/v{version:06d}"

@@ -55,7 +55,7 @@ def test_partition_upsert_rewrites_only_touched_partitions(spark, tmp_path):
 
     path = str(tmp_path / "t")
     # Made-up rows over three months; key k3 moves from month 1 to month 3.
-    rows = [("k1", 1, "a"), ("k2", 2, "b"), ("k3", 1, "c"), ("k4", 2, "d")]
+    rows = [("k1", 1, "a"), ("k2", 2, "b"), ("k3", 1, "c"), ("k3", 1, "c"), ("k4", 2, "d")]
     spark.createDataFrame(rows, "k string, m int, v string").write.partitionBy("m").parquet(path)
     before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("m=")}
     source = spark.createDataFrame([("k3", 3, "C"), ("k5", 3, "e")], "k string, m int, v string")
@@ -63,6 +63,6 @@ def test_partition_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert affected == ["m=1", "m=3"]
     assert sorted(os.listdir(os.path.join(path, "m=2"))) == before["m=2"]
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "m", "v").collect())
-    assert got == [("k1", 1, "a"), ("k2", 2, "b"), ("k3", 3, "C"), ("k4", 2, "d"), ("k5", 3, "e")]
+    assert got == [("k1", 1, "a"), ("k2", 2, "b"), ("k3", 3, "C"), ("k3", 3, "C"), ("k4", 2, "d"), ("k5", 3, "e")]
     upsert_partitions(spark, path, source, ["k"], "m")
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "m", "v").collect()) == got
