@@ -23,9 +23,9 @@ from batchflow import session as S
 from batchflow.functions.batchid import standardize
 from batchflow.functions.casting import cast_by_mapping, cast_losses, mapping_for
 from batchflow.functions.parsing import parse_date, parse_timestamp, trim_spaces
-from batchflow.operators import balance, flatten, layout, lookup, upsert, validate
+from batchflow.operators import balance, flatten, layout, lookup, persons, upsert, validate
 from batchflow.plans import control as ctl
-from batchflow.plans import domains, history, layers, pipeline, sql_domains
+from batchflow.plans import domains, history, late_arrivals, layers, pipeline, portfolio, privacy, sql_domains
 from batchflow.plans.named import NamedTable
 from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable, create_table
 from batchflow.sources import config, scan
@@ -1038,3 +1038,69 @@ def event_layer_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = domains.event_rows(_typed(spark, data_dir, "pol_evnt_stg"), _codes(spark, data_dir), _now())
     columns = [name for name in domains.EVENT_LOAD_SCHEMA.fieldNames() if name not in ("evnt_id", "src_batch_id", "load_ts")]
     return balance.layer_differences(staged, _t(spark, data_dir, "pol_evnt_load"), "evnt_id", columns, ["load_ts"])
+
+
+def transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One batch taken through all layers from empty tables; the business keys that each layer then holds."""
+    spark = _prep(spark)
+    wh, run_ts = pipeline.Warehouse(spark, S.run_dir(spark, "transaction_count")), _now()
+    wh.control.write(ctl.new_control_row(spark, SOURCE, ("Y", "N", "N"), "20240310_incr", run_ts, list(WINDOW), run_ts))
+    _stage_to_load(spark, data_dir, ["event", "policy", "party"], "incr", "transaction_count", wh=wh, run_ts=run_ts)
+    flag = _t(spark, data_dir, "run_flag")
+    layers.load_to_transform(wh, _t(spark, data_dir, "pol_stg"), _t(spark, data_dir, "cast_mapping"),
+                             _codes(spark, data_dir), flag, SOURCE, run_ts)
+    result = layers.transform_to_refine(wh, flag, run_ts, compare_keys=True)
+    return layers.key_counts(wh).run_rows(result.load_batch_id) if result.load_batch_id else layers.count_keys(wh)
+
+
+def late_arrivals_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed events that came after their batch had been loaded, appended to the event load table; the rows appended."""
+    spark = _prep(spark)
+    wh = _warehouse(spark, data_dir, "late_arrivals")
+    mapping = mapping_for(_t(spark, data_dir, "cast_mapping"), SOURCE, "pol_evnt_stg")
+    return late_arrivals.load_late_arrivals(wh, _t(spark, data_dir, "pol_evnt_landing"), mapping, _codes(spark, data_dir),
+                                            SOURCE, _now())
+
+
+# ---------------------------------------------------------------- parties and the book of business
+
+
+def party_unify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Party ids that belong to one person by shared e-mail addresses, phone numbers and tax references."""
+    spark = _prep(spark)
+    return persons.persons(_t(spark, data_dir, "pty_ident_stg"), _t(spark, data_dir, "pty_role_stg"), S.run_dir(spark, "persons"))
+
+
+def erase_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tables stored without the personal data of parties who asked for it; rows and erased rows of each."""
+    spark = _prep(spark)
+    tables = {name: _t(spark, data_dir, name) for name in privacy.PERSONAL}
+    return privacy.erase(tables, _t(spark, data_dir, "pty_erase_request"), S.run_dir(spark, "erasure"))[1]
+
+
+def policy_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each policy as one nested record: current version, coverages, locations, parties and event totals."""
+    spark = _prep(spark)
+    codes = _codes(spark, data_dir)
+    roles = lookup.code_lookup(_typed(spark, data_dir, "pty_role_stg"), codes, "role", "role_cd", "role_code")
+    return portfolio.policy_records(
+        portfolio.current_policies(_typed(spark, data_dir, "pol_stg"), codes),
+        portfolio.current_coverages(_typed(spark, data_dir, "pol_prdct_ln_stg"), codes),
+        portfolio.current_locations(_typed(spark, data_dir, "pol_risk_geo_loc_stg")), roles,
+        portfolio.event_totals(domains.event_rows(_typed(spark, data_dir, "pol_evnt_stg"), codes, _now())))
+
+
+def earned_premium_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium earned and policies in force by month and line of business."""
+    spark = _prep(spark)
+    return portfolio.earned_premium(domains.policy_rows(_typed(spark, data_dir, "pol_stg"), _codes(spark, data_dir)))
+
+
+def exposure_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every insured location, the policies within five kilometres and the sum of their limits."""
+    spark = _prep(spark)
+    insured = portfolio.insured_locations(
+        portfolio.current_locations(_typed(spark, data_dir, "pol_risk_geo_loc_stg")),
+        portfolio.current_coverages(_typed(spark, data_dir, "pol_prdct_ln_stg"), _codes(spark, data_dir)),
+        _typed(spark, data_dir, "pol_stg"))
+    return portfolio.accumulated(pipeline.materialize(spark, {"insured": insured}, S.run_dir(spark, "exposure"))["insured"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,3 +155,14 @@ def layer_differences(staged: DataFrame, loaded: DataFrame, key: str, columns: l
     return found.withColumn("kind", kind).where("kind is not null").select(
         key, "kind", F.when(F.col("kind") == "changed", changed).alias("changed_columns"),
         F.col("_s.src_batch_id").alias("stage_batch_id"), F.col("_l.src_batch_id").alias("load_batch_id"))
+
+
+def keys_by_layer(layers: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    """(layer, keys): the number of distinct keys without a null part that each layer holds.
+
+    Every layer is a bit; the bits of a key are put together in one pass over all layers.
+    """
+    marked = reduce(DataFrame.union, (df.select(*keys, F.lit(1 << n).alias("_bits")) for n, df in enumerate(layers.values())))
+    held = marked.dropna(subset=keys).groupBy(*keys).agg(F.bit_or("_bits").alias("_bits"))
+    counts = held.agg(*(F.count_if(F.col("_bits").bitwiseAND(1 << n) != 0).alias(name) for n, name in enumerate(layers)))
+    return counts.select(F.inline(F.array(*(F.struct(F.lit(name).alias("layer"), F.col(name).alias("keys")) for name in layers))))

@@ -14,19 +14,20 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchflow.functions.casting import cast_by_mapping, mapping_for
-from batchflow.operators.balance import layer_balance
+from batchflow.operators.balance import keys_by_layer, layer_balance
 from batchflow.operators.lookup import code_lookup
 from batchflow.operators.validate import account_number_problems
 from batchflow.plans import control as ctl
 from batchflow.plans.domains import party_name_rows
 from batchflow.plans.pipeline import Warehouse, write_outcome
 from batchflow.operators.layout import upsert_partitions
-from batchflow.plans.tables import AppendTable, FileSystem
+from batchflow.plans.tables import LATE_RUN, AppendTable, FileSystem
 from batchflow.sources.config import current_flag, latest_per_key
 from batchflow.sources.scan import range_scan
 
@@ -48,7 +49,7 @@ MONTH_COLUMN = "batch_month"
 REFINES = {
     "pol_evnt_trans": ("POL_EVNT", ["evnt_id"], ["src_batch_id", "load_ts"]),
     "pol_trans": ("POL", ["pol_nbr"], ["src_batch_id", "pol_ver"]),
-    "pol_prdct_ln_trans": ("POL_PRDCT_LN", ["pol_nbr", "cov_seq"], ["src_batch_id"]),
+    "pol_prdct_ln_trans": ("POL_PRDCT_LN", ["pol_nbr", "prdct_ln_code", "cov_seq"], ["src_batch_id"]),
     "pol_risk_geo_loc_trans": ("POL_RISK_GEO_LOC", ["pol_nbr", "loc_seq"], ["src_batch_id"]),
     "pol_pty_role_trans": ("POL_PTY_ROLE", ["pty_id", "pol_nbr", "role_code"], ["src_batch_id"]),
     "pol_pty_role_nm_trans": ("POL_PTY_ROLE_NM", ["pty_id", "name_key"], ["last_batch_id"]),
@@ -81,9 +82,13 @@ def _balance_enabled(run_flag: DataFrame) -> bool:
 
 def loaded_rows(table: AppendTable, batch: str, lo: int, hi: int) -> DataFrame:
     """What the load of `batch` appended: all of it, so that rows from before the window (a policy's older product
-    lines and locations) go on with it. A batch loaded by a run over several batches, or before runs were kept apart,
-    is known by its window only."""
-    return table.run_rows(batch) if batch in table.run_ids() else range_scan(table.read(), lo, hi)
+    lines and locations) go on with it, and what arrived late for its window. A batch loaded by a run over several
+    batches, or before runs were kept apart, is known by its window only."""
+    runs = table.run_ids()
+    if batch not in runs:
+        return range_scan(table.read(), lo, hi)
+    late = (range_scan(table.run_rows(run), lo, hi) for run in runs if run.startswith(LATE_RUN))
+    return reduce(DataFrame.unionByName, late, table.run_rows(batch))
 
 
 def load_to_transform(wh: Warehouse, staged_policies: DataFrame, cast_mapping: DataFrame, code_values: DataFrame,
@@ -151,8 +156,30 @@ def load_to_transform(wh: Warehouse, staged_policies: DataFrame, cast_mapping: D
     return result
 
 
-def transform_to_refine(wh: Warehouse, run_flag: DataFrame, run_ts: dt.datetime) -> LayerResult:
-    """One refine run: upsert the window's transformed rows of six tables into their refined tables."""
+def key_counts(wh: Warehouse) -> AppendTable:
+    """The stored key counts of each refine run that compared them."""
+    return AppendTable(wh.spark, f"{wh.root}/balance/transaction_count")
+
+
+def count_keys(wh: Warehouse) -> DataFrame:
+    """(table_name, layer, keys): distinct business keys in the stored load, transformed and refined tables."""
+    counts = []
+    for load_name, trans_name in TRANSFORMS.items():
+        refined_name, keys, _ = REFINES[trans_name]
+        loaded = wh.load_table(load_name).read()
+        trans = AppendTable(wh.spark, f"{wh.root}/{trans_name}", loaded.select(*keys).schema)
+        refined = read_refined(wh.spark, wh, refined_name)
+        layers = {"load": loaded, "trans": trans.read(), "refine": loaded.limit(0) if refined is None else refined}
+        counts.append(keys_by_layer(layers, keys).select(F.lit(load_name.removesuffix("_load")).alias("table_name"), "*"))
+    return reduce(DataFrame.union, counts)
+
+
+def transform_to_refine(wh: Warehouse, run_flag: DataFrame, run_ts: dt.datetime, compare_keys: bool = False) -> LayerResult:
+    """One refine run: upsert the window's transformed rows of six tables into their refined tables.
+
+    Rows with a null key part are quarantined. With `compare_keys`, the run fails unless all layers then hold equally
+    many keys; this is for tables that such runs alone have filled. The counts go to the table balance/transaction_count.
+    """
     spark = wh.spark
     result = LayerResult("transform_to_refine")
     batch, lo, hi = _select(wh, "transform_to_refine")
@@ -165,10 +192,8 @@ def transform_to_refine(wh: Warehouse, run_flag: DataFrame, run_ts: dt.datetime)
             if batch not in trans.run_ids():
                 continue
             rows = trans.run_rows(batch)
-            keyed = rows
-            for k in keys:
-                keyed = keyed.filter(F.col(k).isNotNull())
-            source = latest_per_key(keyed, keys, order)
+            wh.quarantine(trans_name).append(rows.where(reduce(Column.__or__, (F.col(k).isNull() for k in keys))), batch)
+            source = latest_per_key(rows.dropna(subset=keys), keys, order)
             n = _upsert_by_month(spark, f"{wh.root}/refined/{refined_name}", source, keys, order)
             result.steps.append(("refine", refined_name, n, "success"))
         if _balance_enabled(run_flag):
@@ -180,6 +205,11 @@ def transform_to_refine(wh: Warehouse, run_flag: DataFrame, run_ts: dt.datetime)
                 diff = layer_balance(trans_rows, ref_rows, "stage", "load")
                 off = diff.filter((F.col("row_diff") != 0) | (F.col("prem_diff") != 0)).count()
                 result.steps.append(("balance", "POL_EVNT", off, "success" if off == 0 else "fail"))
+        if compare_keys:
+            counts = key_counts(wh)
+            counts.append(count_keys(wh).coalesce(1), batch)
+            unequal = counts.run_rows(batch).groupBy("table_name").agg(F.count_distinct("keys").alias("n")).where("n > 1").count()
+            result.steps.append(("keys", "transaction_count", unequal, "success" if unequal == 0 else "fail"))
         result.outcome = "failure" if any(s[3] == "fail" for s in result.steps) else "success"
     except Exception:
         result.outcome = "failure"

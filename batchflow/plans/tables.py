@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RUN_COLUMN = "load_run"
+# Runs whose id starts so hold records that arrived after their batches had been loaded.
+LATE_RUN = "late_"
 
 
 class FileSystem:
