@@ -3,6 +3,7 @@
 Each document gets a rate, how often the mix takes it. Among all rates that give every source its target number
 of words, the mix wants those nearest to the documents' prior rates in relative entropy. The convex dual has one
 multiplier per source, and its solution tilts the priors exponentially: rate = min(2, prior * exp(multiplier)).
+The prior of a text is how rich its wording is, so that a source gives less of its repetitive texts.
 Newton steps, each one aggregation over sums by source and prior, solve for all sources at once. Rates are then
 rounded into whole copies, in an order fixed by the documents' ids, so that reruns agree.
 """
@@ -19,6 +20,8 @@ from batchflow.llm.words import SPACES, words
 WEIGHTS, SHARE = (3, 1, 2), 1.5
 #: The most copies of a document.
 MOST = 2.0
+#: The prior rate of a text that only repeats one word.
+LEAST_PRIOR = 0.1
 #: Newton steps at most, and the relative error at which a source counts as solved.
 STEPS, PRECISION = 60, 1e-9
 #: Ranges of each half of the rounding order whose sizes are added up apart, so that no task orders a whole source.
@@ -49,6 +52,16 @@ def source_targets(sizes: DataFrame, share: float = SHARE, weights: tuple[int, .
     return leveled.withColumn("target", target).select("source", "source_size", "target")
 
 
+def richness(in_order: Column) -> Column:
+    """A text's prior rate from its words: the logarithm of the distinct ones over that of all, in hundredths.
+
+    This hardly depends on a text's length. Steps of a hundredth keep the sums that a Newton step adds up few.
+    """
+    n = F.size(in_order)
+    share = F.log(F.size(F.array_distinct(in_order)).cast("double")) / F.log(n.cast("double"))
+    return F.when(n > 1, F.greatest(F.round(share, 2), F.lit(LEAST_PRIOR))).otherwise(1.0)
+
+
 def _rate(multiplier: Column) -> Column:
     return F.least(F.lit(MOST), F.col("prior") * F.exp(multiplier))
 
@@ -57,10 +70,12 @@ def solved_multipliers(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """`targets` with each source's multiplier, by Newton steps on the dual, kept inside a bracket."""
     cells = saved(sizes.where("size > 0").groupBy("source", "prior").agg(F.sum("size").alias("_words")), "mix-cells")
     extremes = cells.groupBy(F.col("source").alias("_source")).agg(F.min("prior").alias("_least"))
+    # From `highest` on, all documents of a source are at their bound. A source that needs them all starts there.
+    highest = F.log(F.lit(MOST)) - F.log(F.coalesce("_least", F.lit(1.0)))
+    start = F.when(F.col("target") >= (1 - PRECISION) * MOST * F.col("source_size"), highest).otherwise(
+        F.log(F.greatest(F.try_divide("target", "source_size"), F.lit(1e-12))))
     state = targets.join(extremes, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "source", "source_size", "target",
-        F.log(F.greatest(F.try_divide("target", "source_size"), F.lit(1e-12))).alias("multiplier"),
-        F.lit(-40.0).alias("_low"), (F.log(F.lit(MOST)) - F.log(F.coalesce("_least", F.lit(1.0)))).alias("_high"))
+        "source", "source_size", "target", start.alias("multiplier"), F.lit(-40.0).alias("_low"), highest.alias("_high"))
     for _ in range(STEPS):
         tilted = cells.withColumnRenamed("source", "_source").join(state, F.col("source").eqNullSafe(F.col("_source")))
         free = F.col("prior") * F.exp("multiplier") < MOST
@@ -153,7 +168,8 @@ def repeated(docs: DataFrame, share: float = SHARE, weights: tuple[int, ...] = W
     """
     known = docs.where(F.translate("text", SPACES, "") != "").select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_key"), "*")
     size = F.size(words(F.col("text"))).cast("long")
-    mix = mixed(known.groupBy(F.col("_key").alias("doc_id"), "source").agg(F.sum(size).alias("size")), share, weights)
+    mix = mixed(known.groupBy(F.col("_key").alias("doc_id"), "source").agg(
+        F.sum(size).alias("size"), F.min(richness(words(F.col("text")))).alias("prior")), share, weights)
     times = mix.select(
         F.col("doc_id").alias("_of"), F.col("source").alias("_from"), F.col("copies").alias("_times"),
         F.col("size").alias("_size"), (F.col("taken") - F.col("copies") * F.col("size")).alias("_rest")).where("taken > 0")

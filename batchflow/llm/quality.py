@@ -14,12 +14,30 @@ from pyspark.sql import functions as F
 from batchflow.llm.words import SPACES, words
 
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words: English, German, French and Spanish, then Italian, Portuguese, Dutch, Scandinavian languages,
+#: Polish, Czech, Russian, Ukrainian, Turkish, Finnish, Hungarian, Romanian, Greek, Arabic, Hindi, Vietnamese, Indonesian.
 STOP_WORDS = [
     "the", "be", "to", "of", "and", "that", "have", "with", "in", "is", "was", "for", "on", "are", "as", "it",
     "der", "die", "das", "und", "ist", "nicht", "ein", "eine", "den", "von", "zu", "mit", "sich", "auf", "im",
     "le", "la", "les", "et", "un", "une", "des", "est", "que", "qui", "dans", "pas", "pour", "sur", "du", "de",
     "el", "los", "las", "y", "en", "por", "con", "para", "no", "se", "su", "al", "del", "lo", "como",
+    "il", "di", "che", "non", "una", "sono", "della",
+    "os", "não", "uma", "com", "em", "do", "da",
+    "het", "een", "van", "dat", "niet", "voor", "op",
+    "och", "att", "som", "det", "og", "ikke", "til", "på", "med",
+    "nie", "się", "na", "jest", "że", "oraz", "przez",
+    "je", "který", "také", "ale",
+    "и", "в", "не", "на", "что", "как", "это", "по",
+    "і", "та", "що", "до",
+    "ve", "bir", "bu", "için", "ile", "çok", "olarak",
+    "ja", "ei", "että", "oli",
+    "az", "és", "hogy", "nem", "egy",
+    "și", "nu", "cu", "este", "care",
+    "και", "το", "να", "του", "της",
+    "في", "من", "على", "أن", "إلى",
+    "के", "में", "है", "और", "की",
+    "và", "của", "là", "có", "không",
+    "yang", "dan", "ini", "dengan", "untuk",
 ]
 #: Every rule: its name, the measure (an SQL expression) and the lowest and highest value a kept text has.
 THRESHOLDS = [

@@ -67,8 +67,11 @@ def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix takes of every document, so that each source gets its target share."""
     docs = read_table(prepare(spark), data_dir, "documents")
-    sizes = docs.select("doc_id", "source", F.coalesce(F.size(words(F.col("text"))), F.lit(0)).alias("size"))
-    return mixing.mixed(sizes).select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    in_order = words(F.col("text"))
+    sizes = docs.select("doc_id", "source", F.coalesce(F.size(in_order), F.lit(0)).alias("size"),
+                        mixing.richness(in_order).alias("prior"))
+    return mixing.mixed(sizes).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "prior", "rate", "copies")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

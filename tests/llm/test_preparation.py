@@ -47,6 +47,22 @@ def test_quality_measures_equal_plain_python(spark):
     assert quality.judged(documents(spark, [])).count() == 0
 
 
+# Prose written for this test.
+POLISH = ("Rano nad rzeką było cicho i chłodno, a mgła powoli unosiła się znad wody. Stary rybak przygotował łódź, sprawdził sieci "
+          "oraz policzył haczyki. Jego wnuczka czekała na brzegu, bo obiecał, że tego dnia pokaże jej wyspę. Droga nie jest długa, "
+          "lecz prąd bywa silny. Kiedy słońce przebiło się przez chmury, oboje odbili od pomostu i popłynęli w stronę trzcin, "
+          "gdzie zwykle odpoczywają czaple.")
+TURKISH = ("Sabah erkenden pazara giden yaşlı kadın, bahçesinde yetiştirdiği domatesleri ve biberleri küçük bir arabaya yükledi. "
+           "Yol uzun olduğu için yanına su ile ekmek aldı. Köprüye vardığında komşusu onu bekliyordu; birlikte yürümek her zaman "
+           "çok daha keyifliydi. Tezgâhlarını kurdular, müşterilerle sohbet ettiler, öğleden sonra kalan sebzeleri okulun mutfağına "
+           "bıraktılar. Akşam eve dönerken gökyüzü kızıla boyanmıştı, bu manzara ikisini de sessizce gülümsetti, rüzgâr hafifledi.")
+
+
+def test_clean_prose_passes_the_quality_rules_in_other_languages(spark):
+    rows = quality.judged(documents(spark, [POLISH, TURKISH])).collect()
+    assert [(r.base_failed, r.kept) for r in rows] == [(False, True)] * 2
+
+
 def test_licences_are_found_in_other_spelling(spark):
     known = spark.createDataFrame([("X-1", "Use of this Licence is free.\n\nNo warranty.")], "license string, text string")
     texts = [None, "", "Copyright (c) 2020 Some One\nuse of THIS license - is free\n\nno warranty!", "use of this license", "No warranty."]
@@ -111,6 +127,28 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_rates_equal_those_of_a_plain_solver(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice("aabcdef"), rng.choice([1, 40, 900]), rng.choice([0.1, 0.62, 0.9, 1.0])) for i in range(400)]
+    rows += [(400, "g", 5, 0.1), (401, None, 7, 0.5), (402, "a", 0, 0.3)]
+    found = mixing.mixed(spark.createDataFrame(rows, "doc_id long, source string, size long, prior double")).collect()
+    for source in {r.source for r in found}:
+        own = [r for r in found if r.source == source and r.size]
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            total = sum(r.size * min(2.0, r.prior * np.exp(middle)) for r in own)
+            low, high = (middle, high) if total < own[0].target else (low, middle)
+        assert [r.rate for r in own] == pytest.approx([min(2.0, r.prior * np.exp(high)) for r in own], rel=1e-6)
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+
+
+def test_prior_rates_favour_rich_wording(spark):
+    texts = [None, "", "one", "a a a a", "a b c d", "a b a b"]
+    rows = documents(spark, texts).select(mixing.richness(F.split("text", " "))).collect()
+    assert [r[0] for r in rows] == [1.0, 1.0, 1.0, 0.1, 1.0, 0.5]
+
+
 def test_no_range_of_the_mix_holds_much_of_a_source(spark):
     for rate in (0.001, 0.1, 1.0, 1.5, 2.0):
         placed = spark.range(20_000).toDF("doc_id").select(mixing._places(F.lit(rate))[1].alias("range"))
