@@ -116,11 +116,12 @@ def policy_rows(policies: DataFrame, code_values: DataFrame) -> DataFrame:
 
 
 def window_policies(policies: DataFrame) -> DataFrame:
-    """Distinct trimmed policy numbers of the window's policy versions."""
-    return policies.select(trim_spaces("pol_nbr").alias("_pol")).filter(F.col("_pol").isNotNull()).distinct()
+    """Trimmed policy numbers of the window's policy versions, as often as they occur."""
+    return policies.select(trim_spaces("pol_nbr").alias("_pol")).filter(F.col("_pol").isNotNull())
 
 
 def _of_policies(rows: DataFrame, policies: DataFrame) -> DataFrame:
+    # A semi-join needs no distinct keys, and without that step Spark can split the rows of a hot policy.
     keys = window_policies(policies)
     return rows.join(keys, trim_spaces(rows["pol_nbr"]) == keys["_pol"], "left_semi")
 
@@ -139,7 +140,7 @@ def risk_location_rows(policies: DataFrame, locations: DataFrame) -> DataFrame:
 
 def party_role_rows(roles: DataFrame, policies: DataFrame, code_values: DataFrame) -> DataFrame:
     """Party roles of the window with the standard role code and whether the policy is known."""
-    keys = window_policies(policies).withColumn("_known", F.lit(True))
+    keys = window_policies(policies).distinct().withColumn("_known", F.lit(True))
     coded = code_lookup(roles, code_values, "role", "role_cd", "role_code")
     joined = left_join_on_key(coded, trim_spaces(coded["pol_nbr"]), keys, "_pol")
     return joined.select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchflow.session import run_dir
+
 
 def resolve_entities(config: DataFrame, source: str, domains: list[str]) -> DataFrame:
     """Distinct (role, entity_name) a source and set of domains needs.
@@ -90,11 +92,17 @@ def left_join_on_key(left: DataFrame, key: Column, right: DataFrame, right_key:
     Rows whose key is null can never match, but a shuffle join would still
     send all of them to one reducer. They bypass the join and get null
     right-side columns; `right` must hold one row per key.
+
+    `right` is stored first. Were it still to be made distinct within the
+    join, Spark could not split the rows of a hot key over several tasks.
     """
     keyed = left.withColumn("_join_key", key)
     with_key = keyed.filter(F.col("_join_key").isNotNull())
     without = keyed.filter(F.col("_join_key").isNull())
     for field in right.schema.fields:
         without = without.withColumn(field.name, F.lit(None).cast(field.dataType))
+    stored = run_dir(left.sparkSession, "join-keys")
+    right.write.parquet(stored)
+    right = left.sparkSession.read.schema(right.schema).parquet(stored)
     joined = with_key.join(right, with_key["_join_key"] == right[right_key], "left")
     return joined.unionByName(without).drop("_join_key")
