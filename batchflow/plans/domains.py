@@ -261,6 +261,9 @@ DOMAIN_TABLES: dict[str, list[str]] = {
     "coverage": ["pol_cov_load"],
 }
 
+# Load tables whose rows all belong to the window of the run that loads them. The others also hold older rows of its policies.
+WINDOW_TABLES = {"pol_evnt_load", "pol_load", "pol_pty_role_load", "pol_cov_load"}
+
 # Clustering keys of each load table: the columns reads filter on.
 CLUSTERING_KEYS: dict[str, list[str]] = {
     "pol_evnt_load": ["pol_nbr", "src_batch_id"],

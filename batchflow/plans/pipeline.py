@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from batchflow.functions.casting import cast_by_mapping, mapping_for, source_mappings
 from batchflow.plans import control as ctl
-from batchflow.plans.domains import DOMAIN_TABLES, DOMAINS, TARGET_SCHEMAS
+from batchflow.plans.domains import DOMAIN_TABLES, DOMAINS, TARGET_SCHEMAS, WINDOW_TABLES
 from batchflow.plans.tables import AppendTable, FileSystem, SnapshotTable
 from batchflow.operators.validate import describe_differences, schema_differences
 from batchflow.sources.config import entity_lists
@@ -200,6 +200,8 @@ def stage_to_load(
                     return {"table_name": table_name, "status": "fail", "rows_appended": 0,
                             "error": describe_differences(diffs)}, None
                 n = target.append(out.select(*target.schema.fieldNames()), result.run_id)
+                if table_name in WINDOW_TABLES:
+                    target.replace_window(result.run_id, lo, hi)
                 return {"table_name": table_name, "status": "success", "rows_appended": n, "error": None}, target
 
             # Independent outputs are appended concurrently; each append is
@@ -215,9 +217,9 @@ def stage_to_load(
     except Exception:
         log.exception("stage to load run of %s for %s failed", domain_list, ids)
         # What some outputs have appended already goes too: the batch may be loaded again under another run id.
-        # Rows of an earlier run of this batch come back.
+        # Rows of earlier runs of this batch come back.
         for target in targets:
-            target.undo(result.run_id)
+            target.undo_all()
         result.outcome = "failure"
         write_outcome(wh, ids, "stage_to_load", "failure", run_ts)
         raise

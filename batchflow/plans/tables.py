@@ -182,9 +182,28 @@ class AppendTable:
             if earlier := self._replaced.pop(run_id):
                 self.fs.rename(earlier, f"{self.path}/{RUN_COLUMN}={run_id}")
 
+    def undo_all(self) -> None:
+        """Leave the table as it was before this object changed any run."""
+        for run_id in list(self._replaced):
+            self.undo(run_id)
+
     def run_rows(self, run_id: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{RUN_COLUMN}={run_id}")
 
+    def replace_window(self, run_id: str, lo: int, hi: int) -> None:
+        """Take the rows of batches `lo` to `hi` out of all other runs, after `run_id` has loaded these batches anew.
+
+        A batch may have come in before under another run id, as part of a catch-up or on its own. Records that
+        arrived late stay: no run over staged rows brings them again.
+        """
+        others = [f"{self.path}/{RUN_COLUMN}={r}" for r in self.run_ids() if r != run_id and not r.startswith(LATE_RUN)]
+        if not others:
+            return
+        inside = F.col("src_batch_id").between(lo, hi)
+        held = self.spark.read.option("basePath", self.path).schema(f"src_batch_id int, {RUN_COLUMN} string").parquet(*others)
+        for row in held.where(inside).select(RUN_COLUMN).distinct().collect():
+            self.append(self.run_rows(row[0]).where(~F.coalesce(inside, F.lit(False))), row[0])
+
 
 class SnapshotTable:
     """A folder table rewritten as a whole; each write is a new complete version."""

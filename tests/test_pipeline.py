@@ -47,6 +47,31 @@ def test_rerun_after_stop_loads_window_once(spark, sf001, stop_after):
     assert _rows(rerun, EVENT_COLS) == sorted(_rows(before, EVENT_COLS) + _rows(clean, EVENT_COLS), key=repr)
 
 
+def test_batch_of_a_finished_catchup_is_loaded_once_when_run_again(spark, sf001):
+    wh, caught_up = jobs._stage_to_load(spark, sf001, "event", "catchup", "catchup_then_rerun", 2024, [5, 6])
+    assert len(caught_up.load_batch_ids) > 1
+    before = _rows(wh.load_table("pol_evnt_load").read(), EVENT_COLS)
+    batch = F.col("load_batch_id") == sorted(caught_up.load_batch_ids)[0]
+    again = wh.control.read().withColumn("stage_completion_flag", F.lit("Y")).withColumn(
+        "transformation_completion_flag", F.when(batch, "N").otherwise("Y")).withColumn("refine_completion_flag", F.lit("N"))
+    wh.control.write(again)
+
+    def stop(step):
+        if step == "append":
+            raise pipeline.RunStopped("run stopped after its appends")
+
+    with pytest.raises(pipeline.RunStopped):
+        jobs._stage_to_load(spark, sf001, "event", "incr", "rerun", wh=wh, on_step=stop)
+    assert wh.load_table("pol_evnt_load").run_ids() == [caught_up.run_id]
+    assert _rows(wh.load_table("pol_evnt_load").read(), EVENT_COLS) == before
+
+    wh.control.write(again)
+    _, result = jobs._stage_to_load(spark, sf001, "event", "incr", "rerun", wh=wh)
+    assert result.outcome == "success" and result.run_id != caught_up.run_id
+    assert result.appended["pol_evnt_load"].count() > 0
+    assert _rows(wh.load_table("pol_evnt_load").read(), EVENT_COLS) == before
+
+
 def test_drain_follows_drain_order(spark, sf001):
     passes = jobs.drain_batches(spark, sf001)
     order = jobs.drain_order(spark, sf001)
