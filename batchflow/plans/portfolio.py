Earned premium: shuffle policy versions, not their months and days

Symptom: earned_premium_month shuffled far more than it read, and the gap widened with longer policy terms.
Evidence: 154,501 policy versions were turned into 4.1 million month and day rows before the first shuffle and then shuffled twice: 257 MB written and read, 2,503 CPU seconds per input GB, up to 252 MB of memory in a task.
Fix: versions are reduced to one per pair of dates, brought together by policy, and cut only where a version of that policy starts or expires; months are split off while the totals are added up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 511 -> 216 s, shuffle 4.28 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 839 -> 309 MB; at 6 GB of input CPU 1961 -> 342 s, shuffle 27.01 -> 0.58 GB, spill 1.85 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 63 -> 11 s, peak JVM execution memory of a task 3087 -> 571 MB; with hot keys, at 1 GB of input CPU 513 -> 229 s, shuffle 4.25 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 839 -> 309 MB.

@@ -75,31 +75,38 @@ def earned_premium(versions: DataFrame) -> DataFrame:
     """Policies, days in force and earned premium by month and line of business.
 
     `versions` are policy load rows. A version applies from its first day to the one before it expires; where several
-    do, the greatest (pol_ver, src_batch_id, other columns) counts, and a cancelled one means no cover. A month that a
-    version spans whole stays one row; only months in which one starts or ends are gone through by day. So a policy
-    with any number of versions comes to at most 32 rows a month before they are compared.
+    do, the greatest (pol_ver, src_batch_id, other columns) counts, and a cancelled one means no cover. Versions are
+    brought together by policy and cut only at the days on which one of that policy starts or expires. What counts
+    between two such days is split by month as it is added up, so neither months nor days are shuffled or sorted.
     """
-    ranked = F.struct("pol_ver", "src_batch_id", "lob_code", "pol_status_code", "pol_eff_dt", "pol_exp_dt", "insured_nm",
-                      "annual_prem").alias("version")
+    order = ["pol_ver", "src_batch_id", "lob_code", "pol_status_code", "pol_eff_dt", "pol_exp_dt", "insured_nm", "annual_prem"]
     applying = versions.where((F.col("pol_status_code") != PENDING) & (F.col("pol_eff_dt") < F.col("pol_exp_dt")))
-    months = F.sequence(F.trunc("pol_eff_dt", "month"), F.trunc(F.date_sub("pol_exp_dt", 1), "month"), F.expr("INTERVAL 1 MONTH"))
-    spans = applying.select("pol_nbr", ranked, "pol_eff_dt", "pol_exp_dt", F.explode(months).alias("month")).withColumn(
-        "_first", F.greatest("pol_eff_dt", "month")).withColumn(
-        "_last", F.least(F.date_sub("pol_exp_dt", 1), F.last_day("month")))
-    is_whole = (F.col("_first") == F.col("month")) & (F.col("_last") == F.last_day("month"))
-    days = F.when(is_whole, F.array(F.lit(None).cast("date"))).otherwise(F.sequence("_first", "_last"))
-    best = spans.select("pol_nbr", "month", "version", F.explode(days).alias("day")).groupBy("pol_nbr", "month", "day").agg(
-        F.max("version").alias("version"))
-    in_month = Window.partitionBy("pol_nbr", "month")
-    whole = F.max(F.when(F.col("day").isNull(), F.col("version"))).over(in_month)
-    rest = F.day(F.last_day("month")) - F.count("day").over(in_month)
-    in_force = best.select("pol_nbr", "month", F.greatest("version", whole).alias("version"),
-                           F.when(F.col("day").isNull(), rest).otherwise(1).alias("days")).where(
-        (F.col("days") > 0) & (F.col("version.pol_status_code") != CANCELLED))
-    by_policy = in_force.groupBy("month", "version.lob_code", "pol_nbr").agg(
-        F.sum("days").alias("days"), F.sum(F.coalesce("version.annual_prem", F.lit(0)) * F.col("days")).alias("_prem"))
-    totals = by_policy.groupBy("month", "lob_code").agg(
-        F.count("*").alias("policies"), F.sum("days").alias("policy_days"), F.sum("_prem").cast("decimal(36,2)").alias("_prem"))
+    # One version for each pair of dates: this bounds what a policy with any number of versions brings to its task.
+    greatest = applying.groupBy("pol_nbr", "pol_eff_dt", "pol_exp_dt").agg(F.max(F.struct(*order)).alias("version"))
+    # Those left differ in their dates, so the name of the insured can't decide between them any more.
+    by_policy = greatest.withColumn("version", F.col("version").dropFields("insured_nm")).repartition("pol_nbr")
+    # A version never counts if a greater one starts on the same day and lasts as long.
+    as_long = Window.partitionBy("pol_nbr", "pol_eff_dt").orderBy(F.desc("pol_exp_dt"))
+    counting = by_policy.withColumn("_greatest", F.max("version").over(as_long)).where("version = _greatest")
+
+    policy = Window.partitionBy("pol_nbr")
+    changes = F.array_union(F.collect_set("pol_eff_dt").over(policy), F.collect_set("pol_exp_dt").over(policy))
+    cuts = F.filter("_changes", lambda day: (day >= F.col("pol_eff_dt")) & (day < F.col("pol_exp_dt")))
+    best = counting.withColumn("_changes", changes).select("pol_nbr", "version", F.explode(cuts).alias("first")).groupBy(
+        "pol_nbr", "first").agg(F.max("version").alias("version"))
+    next_first = F.lead("first").over(policy.orderBy("first"))
+    in_force = best.select("pol_nbr", "first", F.date_sub(F.least("version.pol_exp_dt", next_first), 1).alias("last"),
+                           "version.lob_code", "version.pol_status_code", "version.annual_prem").where(
+        F.col("pol_status_code") != CANCELLED)
+
+    # A policy counts once a month and line of business: not again in the month in which its cover before this ended.
+    before = F.lag("last").over(Window.partitionBy("pol_nbr", "lob_code").orderBy("first"))
+    months = F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))
+    by_month = in_force.withColumn("_before", before).select("*", F.explode(months).alias("month"))
+    days = F.datediff(F.least("last", F.last_day("month")), F.greatest("first", "month")) + 1
+    totals = by_month.groupBy("month", "lob_code").agg(
+        F.count_if(F.col("_before").isNull() | (F.col("_before") < F.col("month"))).alias("policies"),
+        F.sum(days).alias("policy_days"), F.sum(F.coalesce("annual_prem", F.lit(0)) * days).cast("decimal(36,2)").alias("_prem"))
     # A 365th of the sum in cents, rounded once and half away from zero, in whole numbers.
     cents = F.expr("CAST((abs(_prem) * 200 + 365) div 730 AS DECIMAL(26,0)) * sign(_prem)").cast("decimal(26,0)")
     return totals.select("month", "lob_code", "policies", "policy_days", (cents * F.expr("0.01BD")).cast("decimal(28,2)").alias("earned_prem"))

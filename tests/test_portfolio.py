@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -69,6 +70,28 @@ def test_earned_premium_of_overlapping_versions(spark):
     assert portfolio.earned_premium(versions.limit(0)).collect() == []
 
 
+def test_earned_premium_of_versions_that_differ_in_little(spark):
+    rng = random.Random(8)
+    start = dt.date(2024, 1, 30)
+    rows = []
+    for _ in range(400):
+        first = start + dt.timedelta(rng.randrange(4))
+        rows.append((rng.choice([None, "", "P"]), 1, rng.choice([None, "A"]), rng.choice(["S1", "S1", "S2"]), first,
+                     first + dt.timedelta(rng.choice([1, 2, 30, 31, 400])), rng.choice([None, "", "X", "Y"]),
+                     rng.choice([None, Decimal("1.83"), Decimal("365.01")]), None, None, rng.randrange(2)))
+    for some in (rows[:5], rows[5:30], rows):
+        versions = spark.createDataFrame(some + some[:9], domains.POLICY_LOAD_SCHEMA)
+        assert _as_dict(portfolio.earned_premium(versions)) == _earned_by_day(versions.collect())
+
+
+def test_earned_premium_shuffles_versions_not_their_months(spark):
+    earned = portfolio.earned_premium(spark.createDataFrame([], domains.POLICY_LOAD_SCHEMA).repartition(2))
+    plan = earned._jdf.queryExecution().executedPlan().toString()
+    shuffled = [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+    assert {"pol_nbr"} in shuffled and {"month", "lob_code"} in shuffled
+    assert not [keys for keys in shuffled if "pol_nbr" in keys and keys & {"month", "day", "first"}]
+
+
 def _km(a, b):
     lat1, lon1, lat2, lon2 = map(math.radians, (a.latitude, a.longitude, b.latitude, b.longitude))
     h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
