Late arrivals: find late rows before anything is shuffled

Symptom: late_arrivals_load shuffled every record that had ever landed, twice, to append the few that were late.
Evidence: Spark moved the anti-join with earlier arrivals ahead of the join that finds late rows. All 610,714 landed rows went through both joins' shuffles for 23,862 late ones: 196 MB written and read, 537 CPU seconds per input GB.
Fix: the closing times are broadcast, one row per hourly batch however much lands in it, and earlier arrivals are left out by an outer join, which Spark keeps in its place.
Effect: at 1 GB of input CPU 522 -> 378 s, shuffle 1.96 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 353 -> 102 MB; at 6 GB of input CPU 1315 -> 845 s, shuffle 11.81 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.50 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 353 -> 102 MB; with hot keys, at 1 GB of input CPU 482 -> 313 s, shuffle 1.94 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 353 -> 102 MB.

@@ -33,7 +33,16 @@ def late_rows(staged: DataFrame, control: DataFrame) -> DataFrame:
     loaded = F.coalesce(F.col("transformation_completion_flag").isin("M", "Y") & F.col("stage_load_ts").isNotNull(), F.lit(False))
     closed = _windows_of(control, staged).groupBy("src_batch_id").agg(
         F.bool_and(loaded).alias("_loaded"), F.max("stage_load_ts").alias("_closed")).where("_loaded").drop("_loaded")
-    return staged.join(closed, "src_batch_id").where("_closed < ingest_ts").select(staged.columns)
+    # One row per hourly batch, however much lands in it: where it is broadcast, rows are sifted as they are read.
+    return staged.join(F.broadcast(closed), "src_batch_id").where("_closed < ingest_ts").select(staged.columns)
+
+
+def not_taken(late: DataFrame, taken: DataFrame) -> DataFrame:
+    """Rows of `late` whose arrival isn't in `taken`; a missing value equals another one."""
+    before = taken.select(*(F.col(c).alias(f"_{c}") for c in ARRIVAL), F.lit(True).alias("_taken"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ARRIVAL]
+    # Spark moves an anti-join ahead of the join that finds late rows, and would shuffle everything that ever landed.
+    return late.join(before, same, "left").where("_taken is null").select(late.columns)
 
 
 def load_late_arrivals(wh: Warehouse, landed: DataFrame, mapping: dict[str, str], code_values: DataFrame, source: str,
@@ -48,9 +57,7 @@ def load_late_arrivals(wh: Warehouse, landed: DataFrame, mapping: dict[str, str]
     run_id = f"{LATE_RUN}{len(taken.run_ids()) + 1:06d}"
     control = wh.control.read()
     of_source = control.where(F.col("source") == source)
-    before = taken.read().select(*(F.col(c).alias(f"_{c}") for c in ARRIVAL))
-    known = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ARRIVAL]
-    late = late_rows(staged_rows(landed), of_source).join(before, known, "left_anti").withColumn(
+    late = not_taken(late_rows(staged_rows(landed), of_source), taken.read()).withColumn(
         "pty_id", parse_integer("pty_id", "bigint"))
     late = materialize(spark, {"late": cast_by_mapping(late, mapping)}, f"{wh.root}/interim/{run_id}")["late"]
     table = wh.load_table("pol_evnt_load")

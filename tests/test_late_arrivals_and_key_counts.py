@@ -78,6 +78,29 @@ def test_a_stopped_run_is_done_again_under_its_number(spark, loaded):
     assert wh.load_table("pol_evnt_load").read().count() == len(appended)
 
 
+def _landed(spark, rows):
+    return spark.createDataFrame(rows, "evnt_id string, src_file string, src_batch_id int, ingest_ts timestamp")
+
+
+def test_taken_arrivals_stay_out_also_with_missing_values(spark):
+    day = dt.datetime(2024, 7, 1)
+    rows = [("a", "f", 1, day), ("a", "f", 1, day), ("b", None, 1, day), ("c", "f", None, None), ("d", "g", 1, day), (None, None, 2, day)]
+    taken = _landed(spark, [rows[0], rows[1], rows[2], rows[3]]).select(late_arrivals.ARRIVAL)
+    left = late_arrivals.not_taken(_landed(spark, rows + rows[4:]), taken).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, 2 * rows[4:]))
+    assert late_arrivals.not_taken(_landed(spark, rows), taken.limit(0)).count() == len(rows)
+
+
+def test_only_late_rows_are_shuffled(spark, sf001, tmp_path):
+    _landed(spark, [("a", "f", 2024031001, RUN_TIME)]).write.parquet(f"{tmp_path}/landed")
+    landed = spark.read.parquet(f"{tmp_path}/landed")
+    late = late_arrivals.late_rows(landed, spark.read.parquet(f"{sf001}/batch_control.parquet"))
+    plan = late_arrivals.not_taken(late, landed)._jdf.queryExecution().optimizedPlan().toString()
+    # The join with earlier arrivals comes last, so it stands above the one that finds late rows.
+    assert plan.index("Join LeftOuter") < plan.index("Join Inner")
+    assert "Join Inner" in next(line for line in plan.splitlines() if "rightHint=(strategy=broadcast)" in line)
+
+
 def test_keys_by_layer(spark):
     def rows(*keys):
         return spark.createDataFrame(keys, "a string, b int")
