Exposure: send a policy's places only to cubes that hold points

Symptom: exposure_accumulation shuffled far more than it read, most of it rows that met nothing.
Evidence: each policy's place was copied to 27 cubes before it was known which of them hold points. 93,713 places became 2.5 million shuffled rows, of which 247,766 went on: 123 MB written, 129 MB read, 1,174 CPU seconds per input GB.
Fix: occupied cubes that touch are found first, among one small row per cube; places are then copied only to those. Cube and block travel as one number, and coordinates are worked out after the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 324 s, shuffle 2.11 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 480 -> 415 MB; at 6 GB of input CPU 1383 -> 1036 s, shuffle 13.80 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.91 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 1453 -> 1254 MB; with hot keys, at 1 GB of input CPU 399 -> 352 s, shuffle 2.11 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 480 -> 415 MB.

@@ -124,37 +124,56 @@ def insured_locations(locations: DataFrame, coverages: DataFrame, policies: Data
         "pol_nbr", "loc_seq", "latitude", "longitude", F.coalesce("_sum", F.lit(0)).cast("decimal(28,2)").alias("policy_limit"))
 
 
-def _cube(side: float) -> list[Column]:
-    return [F.floor(F.col(axis) / side).alias(f"_{axis}") for axis in "xyz"]
+def _on_globe() -> dict[str, Column]:
+    """Where a latitude and longitude lie in three dimensions, in km from the centre."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    return {"x": EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon), "y": EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon),
+            "z": EARTH_RADIUS_KM * F.sin(lat)}
+
+
+def _touching(cubes: DataFrame, region: int = 10) -> DataFrame:
+    """Each of `cubes`, as `_from_x` to `_from_z`, with every one that touches it and itself.
+
+    Cubes meet in regions of `region` cubes a side; only one at the edge of its region is sent to more than one.
+    """
+    axes = ["_x", "_y", "_z"]
+    others = cubes.withColumns({f"_region{axis}": F.floor(F.col(axis) / region) for axis in axes})
+    own = cubes.select(*(F.col(axis).alias(f"_from{axis}") for axis in axes))
+    for axis in axes:
+        at = F.col(f"_from{axis}")
+        own = own.withColumn(f"_region{axis}", F.explode(F.sequence(F.floor((at - 1) / region), F.floor((at + 1) / region))))
+    pairs = own.join(others, [f"_region{axis}" for axis in axes])
+    for axis in axes:
+        pairs = pairs.where(F.abs(F.col(axis) - F.col(f"_from{axis}")) <= 1)
+    return pairs.drop(*(f"_region{axis}" for axis in axes))
 
 
 def accumulated(insured: DataFrame, km: float = 5.0, block: int = 2000) -> DataFrame:
     """For each row of `insured`, the policies within `km` of it and the sum of their limits, each policy once.
 
     Points are put on the globe in three dimensions and into cubes of side `km`, so that poles and the 180th meridian
-    need no care: what is near lies in the same cube or one that touches it. Each policy's points are sent to the 27
-    cubes around them; a cube with many points is worked on in blocks of about `block`. Pairs are compared, told apart
-    by policy and added up where they meet, and never dealt out. Give a stored table: it is read several times.
+    need no care: what is near lies in the same cube or one that touches it. Each policy's points are sent to those of
+    these cubes that hold points; a cube with many points is worked on in blocks of about `block`. Pairs are compared,
+    told apart by policy and added up where they meet, and never dealt out. Give a stored table: it is read several times.
     """
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    placed = insured.select("*", (EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon)).alias("x"),
-                            (EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon)).alias("y"), (EARTH_RADIUS_KM * F.sin(lat)).alias("z"))
-    cube = ["_x", "_y", "_z"]
-    points = placed.select("latitude", "longitude", "x", "y", "z", *_cube(km)).distinct()
-    blocks = points.groupBy(*cube).agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
-    around = F.array(*(F.lit(step) for step in (-1, 0, 1)))
-    held = placed.select("pol_nbr", "policy_limit", F.col("x").alias("px"), F.col("y").alias("py"), F.col("z").alias("pz"),
-                         *_cube(km)).distinct()
-    for axis in cube:
-        held = held.withColumn("_step", F.explode(around)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-    held = held.join(blocks, cube).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).drop("_blocks")
-    asked = points.join(blocks, cube).withColumn(
-        "_block", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_blocks")).cast("int")).drop("_blocks")
+    globe = _on_globe()
+    cube = [f"_{axis}" for axis in globe]
+    points = insured.select("latitude", "longitude").distinct().withColumns({f"_{axis}": F.floor(at / km) for axis, at in globe.items()})
+    blocks = points.groupBy(*cube).agg(F.ceil(F.count("*") / block).alias("_blocks"))
+    # One number for cube and block keeps rows and groups small. Where two share it, pairs are compared in vain, no more.
+    place = F.xxhash64(*cube, "_block").alias("_place")
+    asked = points.join(blocks, cube).withColumn("_block", F.pmod(F.xxhash64("latitude", "longitude"), "_blocks")).select(
+        place, "latitude", "longitude", *(at.alias(axis) for axis, at in globe.items()))
+    held = insured.select("pol_nbr", "policy_limit", "latitude", "longitude").distinct().withColumns(
+        {f"_from_{axis}": F.floor(at / km) for axis, at in globe.items()})
+    held = held.join(_touching(blocks), [f"_from{axis}" for axis in cube]).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))).select(
+        place, "pol_nbr", "policy_limit", *(at.alias(f"p{axis}") for axis, at in globe.items()))
     # The straight line through the globe that belongs to an arc of `km`.
     chord = 2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM))
     apart = sum(((F.col(a) - F.col(f"p{a}")) * (F.col(a) - F.col(f"p{a}")) for a in "xyz"), F.lit(0.0))
-    place = [*cube, "_block", "latitude", "longitude"]
-    near = asked.join(held, [*cube, "_block"]).where(apart <= chord * chord)
-    totals = near.groupBy(*place, "pol_nbr").agg(F.first("policy_limit").alias("policy_limit")).groupBy(*place).agg(
+    point = ["_place", "latitude", "longitude"]
+    near = asked.join(held, "_place").where(apart <= chord * chord)
+    totals = near.groupBy(*point, "pol_nbr").agg(F.first("policy_limit").alias("policy_limit")).groupBy(*point).agg(
         F.count("*").alias("policies"), F.sum("policy_limit").cast("decimal(28,2)").alias("total_limit"))
     return insured.join(totals, ["latitude", "longitude"]).select("pol_nbr", "loc_seq", "policies", "total_limit")

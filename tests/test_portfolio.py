@@ -123,6 +123,34 @@ def test_exposure_equals_all_distances(spark, tmp_path):
         assert {(r.pol_nbr, r.loc_seq): (r.policies, r.total_limit) for r in found} == expected
 
 
+INSURED = "pol_nbr string, loc_seq int, latitude double, longitude double, policy_limit decimal(28,2)"
+
+
+def test_exposure_of_repeated_and_incomplete_rows(spark):
+    rows = [("A", 1, 10.0, 10.0, Decimal(1)), ("A", 1, 10.0, 10.0, Decimal(1)), ("A", 2, 10.0, 10.0, Decimal(1)),
+            (None, None, 10.01, 10.0, Decimal(20)), ("", 1, 10.0, 10.01, None), ("B", 1, None, 10.0, Decimal(300)),
+            ("C", 1, 10.0, None, Decimal(4000)), ("D", 1, -10.0, 10.0, None)]
+    found = portfolio.accumulated(spark.createDataFrame(rows, INSURED)).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, [
+        ("A", 1, 3, Decimal("21.00")), ("A", 1, 3, Decimal("21.00")), ("A", 2, 3, Decimal("21.00")),
+        (None, None, 3, Decimal("21.00")), ("", 1, 3, Decimal("21.00")), ("D", 1, 1, None)]))
+    assert portfolio.accumulated(spark.createDataFrame([], INSURED)).collect() == []
+
+
+def test_cubes_meet_all_that_touch_them(spark):
+    rng = random.Random(9)
+    cubes = {(rng.randrange(-12, 13), rng.randrange(-2, 3), rng.choice([-11, -10, -9, 0, 9, 10])) for _ in range(300)}
+    frame = spark.createDataFrame([(*cube, sum(cube)) for cube in cubes], "_x long, _y long, _z long, _blocks int")
+    found = [tuple(r) for r in portfolio._touching(frame).select("_from_x", "_from_y", "_from_z", "_x", "_y", "_z", "_blocks").collect()]
+    assert sorted(found) == sorted((*a, *b, sum(b)) for a in cubes for b in cubes if all(abs(i - j) <= 1 for i, j in zip(a, b)))
+
+
+def test_policies_are_sent_only_to_cubes_that_hold_points(spark):
+    plan = portfolio.accumulated(spark.createDataFrame([], INSURED).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Generate explode" in line and "pol_nbr" in line]
+    assert copied and all("_blocks" in line for line in copied)
+
+
 def test_locations_without_usable_coordinates_are_left_out(spark):
     rows = [("A", 1, 10.0, 10.0), ("A", 2, 0.0, 10.0), ("A", 3, 10.0, None), ("A", 4, 90.1, 10.0), ("A", 5, 10.0, -180.5),
             ("B", 1, 10.0, 10.0)]
